@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlake.operators.closure import transitive_closure
+from cohortlake.plans import quality, validation, views
 from cohortlake.plans.catalogue import Catalogue
 from cohortlake.sources import raw
 
@@ -96,3 +98,165 @@ def release_select(spark: SparkSession, root: str, pinned: str | None = None) ->
 def release_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Rows per release and raw table, with the five latest releases flagged."""
     return raw.release_inventory(spark, root)
+
+
+def null_token_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Every release of the raw variable table with null tokens turned into nulls in its text columns."""
+    columns = ["LINE_NO", "RELEASE", *raw.TEXT_COLUMNS["cat_variable"]]
+    return raw.normalize_tokens(raw.read_all(spark, root, "cat_variable").select(*columns), "cat_variable")
+
+
+# ---------------------------------------------------------------- validation
+
+
+def conform_types(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Values of the twelve tables that do not fit their declared type."""
+    return validation.conform_types(_catalogue(spark, root, release).tables())
+
+
+def check_required(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Nulls in required attributes of the twelve tables."""
+    return validation.check_required(_catalogue(spark, root, release).tables())
+
+
+def check_unique(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Key values held by more than one row."""
+    return validation.check_unique(_catalogue(spark, root, release).tables())
+
+
+def check_references(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """References whose target row does not exist."""
+    return validation.check_references(_catalogue(spark, root, release).tables())
+
+
+def expand_multi_reference(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """One link row per element of each variable's variants list, flagging missing visit types."""
+    cat = _catalogue(spark, root, release)
+    return validation.expand_multi_reference(cat.variable, cat.variant)
+
+
+def validation_report(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """All declared-schema violations of the twelve tables; publishing needs it empty."""
+    return validation.validation_report(_catalogue(spark, root, release).tables())
+
+
+def variable_ancestry(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Every ancestor of every variable along the parent pointers, with its distance."""
+    return transitive_closure(_catalogue(spark, root, release).variable, "id", "subvariable_of")
+
+
+# --------------------------------------------------------------------- views
+
+
+def nest_subvariables(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Direct subvariables of each variable."""
+    return views.nest_subvariables(_catalogue(spark, root, release).variable)
+
+
+def nest_options(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Each variable's answer options as a sorted nested list."""
+    cat = _catalogue(spark, root, release)
+    return views.nest_options(cat.variable, cat.variable_enum)
+
+
+def subsection_agg(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """The bridge with the subsection id as text."""
+    return views.subsection_agg(_catalogue(spark, root, release).subsection_variable)
+
+
+def auto_id_enum(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Answer options with a unique, rerun-stable string key."""
+    cat = _catalogue(spark, root, release)
+    return views.auto_id_enum(cat.variable_enum_rows, cat.release)
+
+
+def count_by_subsection(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Variables per subsection."""
+    return views.count_by_subsection(views.subsection_agg(_catalogue(spark, root, release).subsection_variable))
+
+
+def count_by_variant(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Participant links and distinct participants per visit type."""
+    return views.count_by_variant(_catalogue(spark, root, release).who_when_links)
+
+
+def approx_count_by_variant(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Exact link counts and approximate distinct participants per visit type."""
+    return views.approx_count_by_variant(_catalogue(spark, root, release).who_when_links)
+
+
+def cohort_count(
+    spark: SparkSession,
+    root: str,
+    release: str | None = None,
+    gender: str | None = None,
+    age_group_at_1a: int | None = None,
+    subcohort: str | None = None,
+    variant_id: int | None = None,
+) -> DataFrame:
+    """The number of participants meeting every given filter, as one row."""
+    cat = _catalogue(spark, root, release)
+    return views.cohort_count(cat.who, cat.who_when_links, gender, age_group_at_1a, subcohort, variant_id)
+
+
+def cohort_counts_by_group(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Participants and linked participants per gender and first age band."""
+    cat = _catalogue(spark, root, release)
+    return views.cohort_counts_by_group(cat.who, cat.who_when_links)
+
+
+def count_by_assessment(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Participant links and distinct participants per assessment round."""
+    cat = _catalogue(spark, root, release)
+    return views.count_by_assessment(cat.who_when_links, cat.variant)
+
+
+def section_tree_nested(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Each section with its subsections and their variable counts."""
+    cat = _catalogue(spark, root, release)
+    return views.section_tree_nested(cat.section, cat.sub_section, cat.tree, cat.subsection_variable)
+
+
+def resolve_labels(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """The bridge with each variable shown by its name."""
+    cat = _catalogue(spark, root, release)
+    return views.resolve_labels(cat.subsection_variable, cat.variable_rows)
+
+
+def lookup_search(spark: SparkSession, root: str, release: str | None = None, term: str = "in") -> DataFrame:
+    """Variables whose id, name or label contains ``term``, ignoring case."""
+    return views.lookup_search(_catalogue(spark, root, release).variable, term)
+
+
+def denormalize_memberships(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Each membership with its subsection and variable nested two levels deep."""
+    cat = _catalogue(spark, root, release)
+    return views.denormalize_memberships(cat.sub_section, cat.subsection_variable, cat.variable_rows, cat.variant_rows)
+
+
+# ------------------------------------------------------------------- quality
+
+
+def duplicate_participant_report(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Private: participant codes listed more than once, with the numbers each copy got."""
+    return quality.duplicate_participant_report(_catalogue(spark, root, release).crosswalk)
+
+
+def dropped_link_counts(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Participant links dropped by re-keying, by reason."""
+    cat = _catalogue(spark, root, release)
+    return quality.dropped_link_counts(
+        cat.raw("cat_whowhen", ["PARTICIPANT_ID"]), cat.raw("cat_who", ["PARTICIPANT_ID"])
+    )
+
+
+def dropped_variant_links(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Variable-visit links left out of the variants lists, by reason."""
+    cat = _catalogue(spark, root, release)
+    return quality.dropped_variant_links(cat.whatwhen_raw, cat.raw("cat_variable", ["VARIABLE_ID"]))
+
+
+def wiki_conflicts(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Subsections whose rows disagree on their wiki link, with the link kept."""
+    cat = _catalogue(spark, root, release)
+    return quality.wiki_conflicts(cat.raw("cat_variable", ["SUBSECTION_NAME", "WIKI_HYPERLINK"]), cat.sub_section)
