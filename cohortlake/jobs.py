@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlake.operators.closure import transitive_closure
 from cohortlake.plans import quality, validation, views
 from cohortlake.plans.catalogue import Catalogue
-from cohortlake.sources import raw
+from cohortlake.session import scratch_path
+from cohortlake.sources import delimited, raw
 
 
 def _catalogue(spark: SparkSession, root: str, release: str | None) -> Catalogue:
@@ -260,3 +261,46 @@ def wiki_conflicts(spark: SparkSession, root: str, release: str | None = None) -
     """Subsections whose rows disagree on their wiki link, with the link kept."""
     cat = _catalogue(spark, root, release)
     return quality.wiki_conflicts(cat.raw("cat_variable", ["SUBSECTION_NAME", "WIKI_HYPERLINK"]), cat.sub_section)
+
+
+# ------------------------------------------------------------- text files
+
+
+def csv_release_scan(spark: SparkSession, path: str, table: str = "cat_variable") -> DataFrame:
+    """A raw comma-separated input file read by header name with the table's declared types.
+
+    Null tokens in text columns read as null, except in the answer options.
+    """
+    return delimited.read_by_header(
+        spark, path, raw.INPUT_TYPES[table], null_tokens=table != "cat_enumeration"
+    )
+
+
+def csv_bad_line_rejects(
+    spark: SparkSession, path: str, table: str = "cat_who", strict: bool = False
+) -> DataFrame:
+    """(LINE_NO) of each input line with more fields than the header.
+
+    Strict mode raises ``BadLinesError`` when there is any; lenient mode
+    returns them so that they can be quarantined.
+    """
+    types = raw.INPUT_TYPES[table]
+    if strict:
+        delimited.read_strict(spark, path, types)
+        return spark.createDataFrame([], "LINE_NO bigint")
+    _, bad = delimited.split_bad_lines(spark, path, types)
+    return bad.select("LINE_NO")
+
+
+def tsv_roundtrip(
+    spark: SparkSession, root: str, release: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Exports the variable table as tab-separated text and reads it back.
+
+    Without ``path`` the export goes to a new folder under the shared
+    checkpoint folder.
+    """
+    table = _catalogue(spark, root, release).variable
+    target = path or scratch_path(spark, "variable-tsv")
+    delimited.write_tsv(table, target)
+    return delimited.read_tsv(spark, target, delimited.column_types(table))

@@ -60,6 +60,57 @@ TEXT_COLUMNS = {
 }
 
 
+# Declared column types of each raw input file (the release folder supplies RELEASE).
+INPUT_TYPES = {
+    "cat_agegroup": {"LINE_NO": "bigint", "AGEGROUP_ID": "bigint", "LABEL": "string"},
+    "cat_gender": {"LINE_NO": "bigint", "GENDER_ID": "bigint", "LABEL": "string"},
+    "cat_assessment": {"LINE_NO": "bigint", "ASSESSMENT_ID": "bigint", "NAME": "string"},
+    "cat_variant": {
+        "LINE_NO": "bigint",
+        "VARIANT_ID": "bigint",
+        "NAME": "string",
+        "ASSESSMENT_ID": "bigint",
+        "REMARK": "string",
+    },
+    "cat_variable": {
+        "LINE_NO": "bigint",
+        "VARIABLE_ID": "bigint",
+        "VARIABLE_NAME": "string",
+        "LABEL": "string",
+        "DEFINITION_EN": "string",
+        "DEFINITION_NL": "string",
+        "SUBVARIABLE_OF": "bigint",
+        "SECTION_NAME": "string",
+        "SUBSECTION_NAME": "string",
+        "ALT_SECTION_NAME": "string",
+        "ALT_SUBSECTION_NAME": "string",
+        "WIKI_HYPERLINK": "string",
+    },
+    "cat_enumeration": {
+        "LINE_NO": "bigint",
+        "VARIABLE_ID": "bigint",
+        "ENUMERATION_CODE": "bigint",
+        "ENUMERATION_NL": "string",
+        "ENUMERATION_EN": "string",
+    },
+    "cat_whatwhen": {"LINE_NO": "bigint", "VARIABLE_ID": "bigint", "VARIANT_ID": "bigint"},
+    "cat_who": {
+        "LINE_NO": "bigint",
+        "PARTICIPANT_ID": "string",
+        "GENDER": "string",
+        "AGE_GROUP_AT1A": "bigint",
+        "AGE_GROUP_AT2A": "bigint",
+        "AGE_GROUP_AT3A": "bigint",
+        "DATE_OF_BIRTH": "string",
+        "SUBCOHORTDAG3": "string",
+        "SUBCOHORTDEEP": "string",
+        "SUBCOHORTGWAS": "string",
+        "SUBCOHORTUGLI": "string",
+    },
+    "cat_whowhen": {"LINE_NO": "bigint", "PARTICIPANT_ID": "string", "VARIANT_ID": "bigint"},
+}
+
+
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
