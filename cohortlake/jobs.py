@@ -8,10 +8,11 @@ Release-scoped jobs build for ``release`` when given, else for the release that
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlake.operators.closure import transitive_closure
-from cohortlake.plans import quality, validation, views
-from cohortlake.plans.catalogue import Catalogue
+from cohortlake.plans import publish, quality, validation, views
+from cohortlake.plans.catalogue import TABLE_NAMES, Catalogue
 from cohortlake.session import scratch_path
 from cohortlake.sources import delimited, raw
 
@@ -304,3 +305,61 @@ def tsv_roundtrip(
     target = path or scratch_path(spark, "variable-tsv")
     delimited.write_tsv(table, target)
     return delimited.read_tsv(spark, target, delimited.column_types(table))
+
+
+# ------------------------------------------------------------- nightly job
+
+
+def _outcome_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    rows = [(name, int(counts[name])) for name in TABLE_NAMES]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def catalogue_build(
+    spark: SparkSession, root: str, pinned: str | None = None, target: str | None = None
+) -> DataFrame:
+    """(table_name, row_count) of the twelve tables built for the chosen release.
+
+    The tables are published under ``target`` as one new version only when
+    the validation report is empty; otherwise the current version stays.
+    Without ``target`` the job publishes into a new folder under the shared
+    checkpoint folder.
+    """
+    release = raw.select_release(spark, root, pinned)
+    cat = Catalogue(spark, root, release)
+    outcome = publish.publish_catalogue(spark, cat.tables(), target or scratch_path(spark, "catalogue"), release)
+    return _outcome_frame(spark, outcome.row_counts)
+
+
+def catalogue_restart(
+    spark: SparkSession, root: str, pinned: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Reruns the nightly job after a stop at any point.
+
+    A stopped run leaves at most a version folder without a manifest, which
+    readers never open, so the rerun simply builds and publishes a fresh
+    version; numbering depends only on the input, so it gets the same ids.
+    """
+    return catalogue_build(spark, root, pinned, target)
+
+
+def catalogue_debug_run(
+    spark: SparkSession, root: str, pinned: str | None = None, report_path: str | None = None
+) -> DataFrame:
+    """(table_name, row_count, violation_count) without publishing anything.
+
+    The tables are written once to a scratch folder, validated from there,
+    and the full violation report is written to ``report_path`` (default: a
+    new folder under the shared checkpoint folder) for inspection.
+    """
+    release = raw.select_release(spark, root, pinned)
+    cat = Catalogue(spark, root, release)
+    staged = publish.stage_tables(cat.tables(), scratch_path(spark, "debug-tables"))
+    report = validation.validation_report(staged)
+    report.write.parquet(report_path or scratch_path(spark, "violations"))
+    per_entity = {
+        r["entity"]: r["n"]
+        for r in report.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    rows = [(name, staged[name].count(), int(per_entity.get(name, 0))) for name in TABLE_NAMES]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, violation_count bigint")
