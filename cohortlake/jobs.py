@@ -15,6 +15,7 @@ from cohortlake.plans import publish, quality, validation, views
 from cohortlake.plans.catalogue import TABLE_NAMES, Catalogue
 from cohortlake.session import scratch_path
 from cohortlake.sources import delimited, raw
+from cohortlake.streaming import variant_counts
 
 
 def _catalogue(spark: SparkSession, root: str, release: str | None) -> Catalogue:
@@ -363,3 +364,31 @@ def catalogue_debug_run(
     }
     rows = [(name, staged[name].count(), int(per_entity.get(name, 0))) for name in TABLE_NAMES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, violation_count bigint")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def count_by_variant_stream(
+    spark: SparkSession,
+    root: str,
+    release: str | None = None,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Per-visit counts kept by a streaming query over the participant-link files.
+
+    Reads the link table of ``root`` as a file stream (``files_per_batch``
+    files per micro-batch), processes all that is present, and returns the
+    current counts. Rerunning with the same ``output`` and ``checkpoint``
+    resumes after the last completed batch and counts new files only.
+    """
+    cat = _catalogue(spark, root, release)
+    links = raw.stream_all(spark, root, "cat_whowhen", files_per_batch).where(
+        F.col("RELEASE") == F.lit(cat.release)
+    )
+    output = output or scratch_path(spark, "variant-counts")
+    query = variant_counts.start(links, cat.crosswalk, output, checkpoint or scratch_path(spark, "variant-counts-state"))
+    query.awaitTermination()
+    return variant_counts.read_counts(spark, output)

@@ -115,6 +115,23 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def stream_all(spark: SparkSession, root: str, table: str, files_per_batch: int = 1) -> DataFrame:
+    """Every release of a raw table as a file stream, ``files_per_batch`` files per micro-batch.
+
+    A table stored as a folder of files streams that folder; a table stored
+    as one file streams its folder with a file-name filter.
+    """
+    path = table_path(root, table)
+    schema = spark.read.parquet(path).schema
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+
+
 def read_all(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Every release of a raw table, as stored."""
     return spark.read.parquet(table_path(root, table))
