@@ -392,3 +392,24 @@ def count_by_variant_stream(
     query = variant_counts.start(links, cat.crosswalk, output, checkpoint or scratch_path(spark, "variant-counts-state"))
     query.awaitTermination()
     return variant_counts.read_counts(spark, output)
+
+
+def release_diff(
+    spark: SparkSession, root: str, release: str | None = None, previous: str | None = None
+) -> DataFrame:
+    """Variables added, removed or changed between ``previous`` and ``release``.
+
+    ``release`` defaults to the chosen release and ``previous`` to the
+    greatest release name before it. Null tokens count as null before
+    comparing.
+    """
+    new = release if release is not None else raw.select_release(spark, root)
+    old = previous if previous is not None else raw.previous_release(spark, root, new)
+    if old is None:
+        raise ValueError(f"no release before {new!r}")
+    columns = ["LINE_NO", "RELEASE", "VARIABLE_ID", *quality.DIFF_COLUMNS]
+    variables = raw.normalize_tokens(
+        raw.read_all(spark, root, "cat_variable").where(F.col("RELEASE").isin(old, new)).select(*columns),
+        "cat_variable",
+    )
+    return quality.release_diff(variables, old, new)

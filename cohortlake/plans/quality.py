@@ -76,3 +76,59 @@ def wiki_conflicts(variable_raw: DataFrame, sub_section: DataFrame) -> DataFrame
     return conflicts.join(chosen, F.col("name") == F.col("__name"), "left").select(
         "name", F.col("wiki_count").cast("bigint").alias("wiki_count"), "chosen"
     )
+
+
+# Variable attributes compared between releases, in output order.
+DIFF_COLUMNS = (
+    "VARIABLE_NAME",
+    "LABEL",
+    "SUBVARIABLE_OF",
+    "SECTION_NAME",
+    "SUBSECTION_NAME",
+    "ALT_SECTION_NAME",
+    "ALT_SUBSECTION_NAME",
+)
+
+
+def release_diff(variables: DataFrame, old: str, new: str) -> DataFrame:
+    """(variable_id, change, changed_fields, old_name, new_name): variables added, removed or changed.
+
+    ``variables`` holds the raw variable rows of both releases. Each id is
+    represented by its first row in file order per release. Both releases are
+    reduced in one grouped aggregation (``min_by`` ignores rows whose ordering
+    value is null, which picks each release's side), so no join is needed and
+    a hot id is reduced map-side.
+    """
+    values = F.struct(*[F.col(c) for c in DIFF_COLUMNS])
+    line = F.col("LINE_NO")
+    sides = variables.where(F.col("RELEASE").isin(old, new)).groupBy(F.col("VARIABLE_ID").alias("variable_id")).agg(
+        F.min_by(values, F.when(F.col("RELEASE") == F.lit(old), line)).alias("__old"),
+        F.min_by(values, F.when(F.col("RELEASE") == F.lit(new), line)).alias("__new"),
+        F.max((F.col("RELEASE") == F.lit(old)).cast("int")).alias("__in_old"),
+        F.max((F.col("RELEASE") == F.lit(new)).cast("int")).alias("__in_new"),
+    )
+    differs = F.filter(
+        F.array(
+            *[
+                F.when(~F.col(f"__old.{c}").eqNullSafe(F.col(f"__new.{c}")), F.lit(c.lower()))
+                for c in DIFF_COLUMNS
+            ]
+        ),
+        lambda x: x.isNotNull(),
+    )
+    change = (
+        F.when(F.col("__in_old") == 0, F.lit("added"))
+        .when(F.col("__in_new") == 0, F.lit("removed"))
+        .when(F.size(differs) > 0, F.lit("changed"))
+    )
+    empty = F.array().cast("array<string>")
+    return (
+        sides.select(
+            "variable_id",
+            change.alias("change"),
+            F.when((F.col("__in_old") == 1) & (F.col("__in_new") == 1), differs).otherwise(empty).alias("changed_fields"),
+            F.col("__old.VARIABLE_NAME").alias("old_name"),
+            F.col("__new.VARIABLE_NAME").alias("new_name"),
+        )
+        .where(F.col("change").isNotNull())
+    )

@@ -224,3 +224,9 @@ def release_inventory(spark: SparkSession, root: str, recent: int = 5) -> DataFr
             (F.col("rank") <= recent).alias("recent"),
         )
     )
+
+
+def previous_release(spark: SparkSession, root: str, release: str, table: str = "cat_variable") -> str | None:
+    """The greatest release name before ``release`` in text order, or None."""
+    row = read_all(spark, root, table).where(F.col("RELEASE") < F.lit(release)).agg(F.max("RELEASE")).first()
+    return row[0]
