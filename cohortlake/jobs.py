@@ -413,3 +413,13 @@ def release_diff(
         "cat_variable",
     )
     return quality.release_diff(variables, old, new)
+
+
+def orphan_options(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Variable ids named by answer options or visit links but missing from the release, with counts."""
+    cat = _catalogue(spark, root, release)
+    return quality.orphan_references(
+        cat.raw("cat_enumeration", ["VARIABLE_ID"], normalize=False),
+        cat.raw("cat_whatwhen", ["VARIABLE_ID"]),
+        cat.raw("cat_variable", ["VARIABLE_ID"]),
+    )

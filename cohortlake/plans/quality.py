@@ -132,3 +132,22 @@ def release_diff(variables: DataFrame, old: str, new: str) -> DataFrame:
         )
         .where(F.col("change").isNotNull())
     )
+
+
+def orphan_references(enumeration_raw: DataFrame, whatwhen_raw: DataFrame, variable_raw: DataFrame) -> DataFrame:
+    """(variable_id, option_count, visit_link_count) for variable ids that options or visit links name
+    but no variable row of the release holds.
+
+    Both inputs are counted per id first (partial aggregates), so the anti
+    join sees one row per referenced id however many rows point at it.
+    """
+    refs = enumeration_raw.select(
+        F.col("VARIABLE_ID").alias("variable_id"), F.lit(1).alias("o"), F.lit(0).alias("w")
+    ).unionByName(whatwhen_raw.select(F.col("VARIABLE_ID").alias("variable_id"), F.lit(0).alias("o"), F.lit(1).alias("w")))
+    counts = (
+        refs.where(F.col("variable_id").isNotNull())
+        .groupBy("variable_id")
+        .agg(F.sum("o").cast("bigint").alias("option_count"), F.sum("w").cast("bigint").alias("visit_link_count"))
+    )
+    known = variable_raw.select(F.col("VARIABLE_ID").alias("__vid")).where(F.col("__vid").isNotNull()).distinct()
+    return counts.join(known, F.col("variable_id") == F.col("__vid"), "left_anti")
