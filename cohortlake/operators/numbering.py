@@ -9,10 +9,11 @@ task, and ``monotonically_increasing_id`` alone leaves gaps. Instead:
 3. write the tagged rows once to the shared checkpoint folder, so every later
    read sees the same tags even if executors are lost and work is redone;
 4. count rows per partition (a map-side partial count) and turn the counts into
-   starting offsets;
-5. add the offset to each row's position with a broadcast join. The offsets
-   table has one row per sort partition, so its size is bounded by the
-   shuffle-partition setting, not by the data.
+   starting offsets on the Spark driver; there is one count per sort
+   partition, so this list is bounded by the shuffle-partition setting, not by
+   the data;
+5. add the offset to each row's position; the offsets travel as one literal
+   array, so later readers of the numbered table run no extra join.
 
 The order columns must identify each row, so that the numbering is fully
 determined by the data.
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.session import scratch_path
@@ -30,7 +31,6 @@ from cohortlake.session import scratch_path
 _POSITION_BITS = 33
 _TAG = "__row_tag"
 _PART = "__row_part"
-_OFFSET = "__row_offset"
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
@@ -62,10 +62,15 @@ def dense_number(
     )
     frozen = materialize(tagged, name)
     part = F.shiftright(F.col(_TAG), _POSITION_BITS)
-    counts = frozen.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__n"))
-    # One row per sort partition: a single-task window is cheap and bounded.
-    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(_OFFSET))
+    # One row per sort partition, as Spark's own zipWithIndex does: the list is
+    # bounded by the partition count, not by the data.
+    sizes = {r[_PART]: r["n"] for r in frozen.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not sizes:
+        return frozen.drop(_TAG).withColumn(out, F.lit(None).cast("bigint"))
+    offsets, total = [], 0
+    for p in range(max(sizes) + 1):
+        offsets.append(total)
+        total += sizes.get(p, 0)
+    start = F.get(F.lit(offsets).cast("array<bigint>"), part.cast("int"))
     position = F.col(_TAG).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    numbered = frozen.withColumn(_PART, part).join(F.broadcast(offsets), _PART, "inner")
-    return numbered.withColumn(out, F.col(_OFFSET) + position).drop(_TAG, _PART, _OFFSET)
+    return frozen.withColumn(out, start + position).drop(_TAG)
