@@ -362,7 +362,8 @@ def catalogue_debug_run(
         r["entity"]: r["n"]
         for r in report.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    rows = [(name, staged[name].count(), int(per_entity.get(name, 0))) for name in TABLE_NAMES]
+    counts = publish.row_counts(staged)
+    rows = [(name, counts[name], int(per_entity.get(name, 0))) for name in TABLE_NAMES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, violation_count bigint")
 
 

@@ -13,6 +13,7 @@ for Catalyst to optimise.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -358,5 +359,16 @@ class Catalogue:
             raise KeyError(name)
         return getattr(self, name)
 
+    # Numbered tables in dependency order; each wave's tables are independent
+    # of one another and are built as concurrent Spark jobs.
+    NUMBERING_WAVES = (("section", "sub_section", "participants"), ("tree", "subsection_variable", "who_when"))
+
+    def build_numbered(self) -> None:
+        """Builds every numbered table now, wave by wave."""
+        for wave in self.NUMBERING_WAVES:
+            with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+                list(pool.map(lambda name: getattr(self, name), wave))
+
     def tables(self) -> dict[str, DataFrame]:
+        self.build_numbered()
         return {name: self.table(name) for name in TABLE_NAMES}

@@ -25,6 +25,7 @@ import json
 import time
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,14 +112,30 @@ def read_published(spark: SparkSession, target: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{version_path(target, manifest['version'])}/{table}")
 
 
+# Independent table writes and counts run as concurrent Spark jobs, so small
+# tables do not leave the cluster idle while large ones run.
+PARALLEL_JOBS = 4
+
+
+def _each(fn, items):
+    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+        return list(pool.map(fn, items))
+
+
 def stage_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Writes each table once under ``folder`` and returns the written copies."""
-    staged = {}
-    for name, df in tables.items():
+
+    def write(item):
+        name, df = item
         path = f"{folder}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        staged[name] = df.sparkSession.read.parquet(path)
-    return staged
+        return name, df.sparkSession.read.parquet(path)
+
+    return dict(_each(write, list(tables.items())))
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    return dict(_each(lambda item: (item[0], item[1].count()), list(tables.items())))
 
 
 def publish_catalogue(
@@ -139,15 +156,14 @@ def publish_catalogue(
     staged = stage_tables(tables, folder)
     report = validation_report(staged)
     violations = report.count()
-    counts = {name: df.count() for name, df in staged.items()}
+    counts = row_counts(staged)
     if violations:
         fs, path = _fs(spark, folder)
         fs.delete(path, True)
         if refuse == "raise":
             raise PublishRefused(f"{violations} declared-schema violations; nothing published")
         return Outcome(version, False, counts, violations)
-    for name, df in staged.items():
-        write_tsv(df, f"{folder}/tsv/{name}")
+    _each(lambda item: write_tsv(item[1], f"{folder}/tsv/{item[0]}"), list(staged.items()))
     manifest = {"version": version, "release": release, "tables": counts}
     _write_text_atomically(spark, f"{target.rstrip('/')}/manifests/{version}.json", json.dumps(manifest, sort_keys=True))
     return Outcome(version, True, counts, 0)

@@ -97,30 +97,27 @@ def check_required(tables: Mapping[str, DataFrame]) -> DataFrame:
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Key values held by more than one row, with the number of rows as the value.
 
-    A grouped count with map-side partial aggregation; nulls are skipped.
+    The keys of all tables are stacked and counted in one grouped aggregation
+    (one shuffle, with map-side partial counts, so a repeated key is reduced
+    before the shuffle); nulls are skipped.
     """
-    parts = []
+    keys = []
     for name, entity in ENTITIES.items():
         key = entity.unique
         if key is None:
             continue
-        counts = (
+        keys.append(
             tables[name]
             .where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-        )
-        parts.append(
-            counts.select(
-                F.lit(name).alias("entity"),
-                F.lit(key).alias("attribute"),
-                F.lit("unique").alias("rule"),
-                _text(key).alias("key"),
-                _text("n").alias("value"),
-            )
+            .select(F.lit(name).alias("entity"), F.lit(key).alias("attribute"), _text(key).alias("key"))
         )
-    return _union(parts, next(iter(tables.values())))
+    counts = (
+        _union(keys, next(iter(tables.values())))
+        .groupBy("entity", "attribute", "key")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+    )
+    return counts.select("entity", "attribute", F.lit("unique").alias("rule"), "key", _text("n").alias("value"))
 
 
 def _target_keys(tables: Mapping[str, DataFrame], ref: str) -> DataFrame:
