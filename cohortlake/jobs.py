@@ -356,11 +356,12 @@ def catalogue_debug_run(
     release = raw.select_release(spark, root, pinned)
     cat = Catalogue(spark, root, release)
     staged = publish.stage_tables(cat.tables(), scratch_path(spark, "debug-tables"))
-    report = validation.validation_report(staged)
-    report.write.parquet(report_path or scratch_path(spark, "violations"))
+    report_path = report_path or scratch_path(spark, "violations")
+    validation.validation_report(staged).write.parquet(report_path)
+    written = spark.read.parquet(report_path)
     per_entity = {
         r["entity"]: r["n"]
-        for r in report.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in written.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     counts = publish.row_counts(staged)
     rows = [(name, counts[name], int(per_entity.get(name, 0))) for name in TABLE_NAMES]
