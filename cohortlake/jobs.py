@@ -329,6 +329,7 @@ def catalogue_build(
     release = raw.select_release(spark, root, pinned)
     cat = Catalogue(spark, root, release)
     outcome = publish.publish_catalogue(spark, cat.tables(), target or scratch_path(spark, "catalogue"), release)
+    cat.discard_intermediate()
     return _outcome_frame(spark, outcome.row_counts)
 
 
@@ -356,6 +357,7 @@ def catalogue_debug_run(
     release = raw.select_release(spark, root, pinned)
     cat = Catalogue(spark, root, release)
     staged = publish.stage_tables(cat.tables(), scratch_path(spark, "debug-tables"))
+    cat.discard_intermediate()
     report_path = report_path or scratch_path(spark, "violations")
     validation.validation_report(staged).write.parquet(report_path)
     written = spark.read.parquet(report_path)

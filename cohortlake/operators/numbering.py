@@ -21,6 +21,7 @@ determined by the data.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -33,14 +34,14 @@ _TAG = "__row_tag"
 _PART = "__row_part"
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
-    """Writes ``df`` as Parquet under the shared checkpoint folder and reads it back.
+def materialize(df: DataFrame, name: str = "table", folder: str | None = None) -> DataFrame:
+    """Writes ``df`` as Parquet under ``folder`` (default: the shared checkpoint folder) and reads it back.
 
     This cuts the lineage: later jobs read the written files instead of
     recomputing (and possibly re-deciding) the plan that produced them.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}" if folder else scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -50,17 +51,19 @@ def dense_number(
     order: Sequence[str | Column],
     out: str = "id",
     name: str = "numbered",
+    folder: str | None = None,
 ) -> DataFrame:
     """Adds ``out``: 0, 1, 2, ... in ascending ``order`` (nulls first), with no gaps.
 
     Returns all input columns plus ``out``; the result is backed by a written
-    table, so it can be reused by several outputs with identical numbers.
+    table (under ``folder`` when given), so it can be reused by several
+    outputs with identical numbers.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tagged = df.orderBy(*[c.asc_nulls_first() for c in order_cols]).withColumn(
         _TAG, F.monotonically_increasing_id()
     )
-    frozen = materialize(tagged, name)
+    frozen = materialize(tagged, name, folder)
     part = F.shiftright(F.col(_TAG), _POSITION_BITS)
     # One row per sort partition, as Spark's own zipWithIndex does: the list is
     # bounded by the partition count, not by the data.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions import join_present_ids
 from cohortlake.operators.numbering import dense_number
 from cohortlake.operators.relational import distinct_id_lists, first_by_order, lookup, stack_roles
+from cohortlake.session import remove_own_folder, scratch_path
 from cohortlake.sources.raw import read_release, select_release
 
 TABLE_NAMES = (
@@ -97,17 +98,17 @@ def build_variable_enum(raw_enum: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- taxonomy
 
 
-def build_section(variables: DataFrame) -> DataFrame:
+def build_section(variables: DataFrame, folder: str | None = None) -> DataFrame:
     """(id, name): distinct non-null section names of both roles, numbered by name."""
     names = (
         variables.select(F.explode(F.array("SECTION_NAME", "ALT_SECTION_NAME")).alias("name"))
         .where(F.col("name").isNotNull())
         .distinct()
     )
-    return dense_number(names, ["name"], "id", "section").select("id", "name")
+    return dense_number(names, ["name"], "id", "section", folder).select("id", "name")
 
 
-def build_sub_section(variables: DataFrame) -> DataFrame:
+def build_sub_section(variables: DataFrame, folder: str | None = None) -> DataFrame:
     """(id, name, wiki): distinct subsection names of both roles, numbered by name.
 
     The wiki is that of the first row in file order holding the name in the
@@ -119,10 +120,12 @@ def build_sub_section(variables: DataFrame) -> DataFrame:
         keep=["LINE_NO", "WIKI_HYPERLINK"],
     ).where(F.col("name").isNotNull())
     wiki = first_by_order(placed, ["name"], "WIKI_HYPERLINK", ["role", "LINE_NO"], out="wiki")
-    return dense_number(wiki, ["name"], "id", "sub_section").select("id", "name", "wiki")
+    return dense_number(wiki, ["name"], "id", "sub_section", folder).select("id", "name", "wiki")
 
 
-def build_tree(variables: DataFrame, section: DataFrame, sub_section: DataFrame) -> DataFrame:
+def build_tree(
+    variables: DataFrame, section: DataFrame, sub_section: DataFrame, folder: str | None = None
+) -> DataFrame:
     """(id, section_id, subsection_id): complete pairs from each role, never mixing roles."""
     pairs = (
         stack_roles(
@@ -139,12 +142,14 @@ def build_tree(variables: DataFrame, section: DataFrame, sub_section: DataFrame)
     with_ids = lookup(pairs, section, "section", "name", "id", "section_id")
     with_ids = lookup(with_ids, sub_section, "subsection", "name", "id", "subsection_id")
     edges = with_ids.select("section_id", "subsection_id").distinct()
-    return dense_number(edges, ["section_id", "subsection_id"], "id", "tree").select(
+    return dense_number(edges, ["section_id", "subsection_id"], "id", "tree", folder).select(
         "id", "section_id", "subsection_id"
     )
 
 
-def build_subsection_variable(variables: DataFrame, sub_section: DataFrame) -> DataFrame:
+def build_subsection_variable(
+    variables: DataFrame, sub_section: DataFrame, folder: str | None = None
+) -> DataFrame:
     """(id, subsection_id, variable_id): distinct memberships from both roles, numbered by the pair."""
     members = (
         stack_roles(
@@ -158,7 +163,7 @@ def build_subsection_variable(variables: DataFrame, sub_section: DataFrame) -> D
     )
     with_ids = lookup(members, sub_section, "subsection", "name", "id", "subsection_id")
     pairs = with_ids.select("subsection_id", "variable_id").distinct()
-    return dense_number(pairs, ["subsection_id", "variable_id"], "id", "subsection_variable").select(
+    return dense_number(pairs, ["subsection_id", "variable_id"], "id", "subsection_variable", folder).select(
         "id", "subsection_id", "variable_id"
     )
 
@@ -193,13 +198,13 @@ def build_variable(variables: DataFrame, whatwhen: DataFrame, sub_section: DataF
 # ----------------------------------------------------------- participants
 
 
-def number_participants(who_raw: DataFrame) -> DataFrame:
+def number_participants(who_raw: DataFrame, folder: str | None = None) -> DataFrame:
     """Participant rows numbered ``ll_nr`` by file position, participant code kept.
 
     This single numbered table is the source of both the published ``who`` and
     the private crosswalk, so the two always agree.
     """
-    return dense_number(who_raw, ["LINE_NO"], "ll_nr", "participants")
+    return dense_number(who_raw, ["LINE_NO"], "ll_nr", "participants", folder)
 
 
 def build_who(numbered: DataFrame) -> DataFrame:
@@ -240,9 +245,9 @@ def rekey_links(whowhen: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def build_who_when(rekeyed: DataFrame) -> DataFrame:
+def build_who_when(rekeyed: DataFrame, folder: str | None = None) -> DataFrame:
     """(id, ll_nr, variant_id) numbered by participant number, then link file position."""
-    return dense_number(rekeyed, ["ll_nr", "_line"], "id", "who_when").select("id", "ll_nr", "variant_id")
+    return dense_number(rekeyed, ["ll_nr", "_line"], "id", "who_when", folder).select("id", "ll_nr", "variant_id")
 
 
 # --------------------------------------------------------------- catalogue
@@ -255,6 +260,14 @@ class Catalogue:
         self.spark = spark
         self.root = root
         self.release = release if release is not None else select_release(spark, root)
+        # Numbered intermediate tables of this catalogue live under one folder of
+        # the shared checkpoint folder, so a job that no longer needs them can
+        # remove exactly what it made.
+        self.scratch = scratch_path(spark, "catalogue")
+
+    def discard_intermediate(self) -> None:
+        """Removes this catalogue's numbered intermediate tables; its tables are unusable afterwards."""
+        remove_own_folder(self.spark, self.scratch)
 
     def raw(self, table: str, columns=None, normalize: bool = True) -> DataFrame:
         return read_release(self.spark, self.root, table, self.release, columns, normalize)
@@ -306,22 +319,22 @@ class Catalogue:
     # taxonomy -----------------------------------------------------------
     @cached_property
     def section(self) -> DataFrame:
-        return build_section(self.raw("cat_variable", ["SECTION_NAME", "ALT_SECTION_NAME"]))
+        return build_section(self.raw("cat_variable", ["SECTION_NAME", "ALT_SECTION_NAME"]), self.scratch)
 
     @cached_property
     def sub_section(self) -> DataFrame:
         cols = ["LINE_NO", "SUBSECTION_NAME", "ALT_SUBSECTION_NAME", "WIKI_HYPERLINK"]
-        return build_sub_section(self.raw("cat_variable", cols))
+        return build_sub_section(self.raw("cat_variable", cols), self.scratch)
 
     @cached_property
     def tree(self) -> DataFrame:
         cols = ["SECTION_NAME", "SUBSECTION_NAME", "ALT_SECTION_NAME", "ALT_SUBSECTION_NAME"]
-        return build_tree(self.raw("cat_variable", cols), self.section, self.sub_section)
+        return build_tree(self.raw("cat_variable", cols), self.section, self.sub_section, self.scratch)
 
     @cached_property
     def subsection_variable(self) -> DataFrame:
         cols = ["VARIABLE_ID", "SUBSECTION_NAME", "ALT_SUBSECTION_NAME"]
-        return build_subsection_variable(self.raw("cat_variable", cols), self.sub_section)
+        return build_subsection_variable(self.raw("cat_variable", cols), self.sub_section, self.scratch)
 
     @cached_property
     def variable_rows(self) -> DataFrame:
@@ -335,7 +348,7 @@ class Catalogue:
     # participants -------------------------------------------------------
     @cached_property
     def participants(self) -> DataFrame:
-        return number_participants(self.raw("cat_who"))
+        return number_participants(self.raw("cat_who"), self.scratch)
 
     @cached_property
     def who(self) -> DataFrame:
@@ -352,7 +365,7 @@ class Catalogue:
 
     @cached_property
     def who_when(self) -> DataFrame:
-        return build_who_when(self.who_when_links)
+        return build_who_when(self.who_when_links, self.scratch)
 
     def table(self, name: str) -> DataFrame:
         if name not in TABLE_NAMES:
