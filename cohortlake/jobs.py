@@ -279,19 +279,27 @@ def csv_release_scan(spark: SparkSession, path: str, table: str = "cat_variable"
 
 
 def csv_bad_line_rejects(
-    spark: SparkSession, path: str, table: str = "cat_who", strict: bool = False
+    spark: SparkSession,
+    path: str,
+    table: str = "cat_who",
+    strict: bool = False,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """(LINE_NO) of each input line with more fields than the header.
 
-    Strict mode raises ``BadLinesError`` when there is any; lenient mode
-    returns them so that they can be quarantined.
+    Strict mode raises ``BadLinesError`` when there is any. Lenient mode
+    writes the bad lines, with their parsed values and raw text, to the
+    ``quarantine`` folder (default: a new folder under the shared checkpoint
+    folder) and returns their line numbers from there; nothing is published.
     """
     types = raw.INPUT_TYPES[table]
     if strict:
         delimited.read_strict(spark, path, types)
         return spark.createDataFrame([], "LINE_NO bigint")
     _, bad = delimited.split_bad_lines(spark, path, types)
-    return bad.select("LINE_NO")
+    quarantine = quarantine or scratch_path(spark, "quarantine")
+    bad.write.parquet(quarantine)
+    return spark.read.parquet(quarantine).select("LINE_NO")
 
 
 def tsv_roundtrip(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import glob
+import os
 
 import pytest
 
+from cohortlake import jobs
 from cohortlake.sources import delimited
 
 TYPES = {"LINE_NO": "bigint", "NAME": "string", "NOTE": "string"}
@@ -76,3 +78,19 @@ def test_tsv_round_trip_keeps_text(spark, scratch):
     first_file = sorted(glob.glob(f"{path}/part-*.csv"))[0]
     with open(first_file, encoding="utf-8") as f:
         assert f.readline().rstrip("\n").split("\t") == ["id", "a", "b", "c"]
+
+
+def test_lenient_mode_quarantines_bad_lines(spark, scratch):
+    folder = f"{scratch}/in"
+    os.makedirs(folder)
+    header = "LINE_NO,PARTICIPANT_ID,GENDER,AGE_GROUP_AT1A,AGE_GROUP_AT2A,AGE_GROUP_AT3A,DATE_OF_BIRTH,SUBCOHORTDAG3,SUBCOHORTDEEP,SUBCOHORTGWAS,SUBCOHORTUGLI"
+    # Made-up participant codes.
+    lines = [header, "1,LL1,1,1,,,1975,0,1,0,1", "7,LL7,2,1,,,1980,1,0,0,0,x", "8,LL8,2"]
+    write(folder, "part-0.csv", "\r\n".join(lines) + "\r\n")
+    quarantine = f"{scratch}/quarantine"
+    got = jobs.csv_bad_line_rejects(spark, folder, "cat_who", quarantine=quarantine).collect()
+    assert [r["LINE_NO"] for r in got] == [7]
+    kept = spark.read.parquet(quarantine).collect()
+    assert kept[0]["PARTICIPANT_ID"] == "LL7" and kept[0]["_corrupt_line"].endswith(",x")
+    with pytest.raises(delimited.BadLinesError):
+        jobs.csv_bad_line_rejects(spark, folder, "cat_who", strict=True)
