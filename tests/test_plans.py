@@ -35,3 +35,15 @@ def test_release_filter_and_columns_reach_the_scan(spark, root):
     assert "PushedFilters: [IsNotNull(RELEASE), EqualTo(RELEASE," in text
     read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "DEFINITION_EN" not in read_schema and "VARIABLE_ID" in read_schema
+
+
+NUMBERED_JOBS = ["who", "who_when", "subsection_variable", "tree", "section", "sub_section", "variable", "denormalize_memberships"]
+
+
+@pytest.mark.parametrize("name", NUMBERED_JOBS)
+def test_no_single_task_steps(spark, root, name):
+    df = getattr(jobs, name)(spark, root)
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in text
+    assert "Window " not in text
