@@ -435,3 +435,9 @@ def orphan_options(spark: SparkSession, root: str, release: str | None = None) -
         cat.raw("cat_whatwhen", ["VARIABLE_ID"]),
         cat.raw("cat_variable", ["VARIABLE_ID"]),
     )
+
+
+def subsection_coverage(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Per subsection: member variables, and how many have visits, answer options and a definition."""
+    cat = _catalogue(spark, root, release)
+    return views.subsection_coverage(cat.sub_section, cat.subsection_variable, cat.variable, cat.variable_enum)

@@ -155,8 +155,8 @@ def cohort_counts_by_group(who: DataFrame, who_when: DataFrame) -> DataFrame:
 def count_by_assessment(who_when: DataFrame, variant: DataFrame) -> DataFrame:
     """(assessment_id, link_count, participant_count) through each link's visit type.
 
-    The visit-type table is small and bounded by the number of visit types,
-    so Spark broadcasts it; the links are never shuffled for the join.
+    The visit-type table is bounded by the number of visit types, so Spark's
+    size check broadcasts it and the links are not shuffled for the join.
     """
     variants = variant.select(F.col("id").alias("__vid"), "assessment_id")
     joined = who_when.join(variants, F.col("variant_id") == F.col("__vid"), "left")
@@ -300,3 +300,38 @@ def denormalize_memberships(
         variables, F.col("variable_id") == F.col("__var_id"), "left"
     )
     return joined.select("id", "subsection", "variable")
+
+
+def subsection_coverage(
+    sub_section: DataFrame, bridge: DataFrame, variable: DataFrame, variable_enum: DataFrame
+) -> DataFrame:
+    """(subsection_id, name, variable_count, with_visits, with_options, with_definition) per subsection.
+
+    Per member variable: whether any of its rows has a visit list or an
+    English definition, and whether it has any answer option. Flags are
+    reduced per variable id (partial aggregates) before joining the bridge,
+    and subsections without members get zeros.
+    """
+    flags = variable.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("__fid")).agg(
+        F.max(F.col("variants").isNotNull().cast("int")).alias("__visits"),
+        F.max(F.col("definition_en").isNotNull().cast("int")).alias("__definition"),
+    )
+    options = variable_enum.select(F.col("variable").alias("__oid")).where(F.col("__oid").isNotNull()).distinct()
+    members = (
+        bridge.join(flags, F.col("variable_id") == F.col("__fid"), "left")
+        .join(options, F.col("variable_id") == F.col("__oid"), "left")
+        .groupBy(F.col("subsection_id").alias("__sid"))
+        .agg(
+            F.count(F.lit(1)).alias("variable_count"),
+            F.sum(F.coalesce("__visits", F.lit(0))).cast("bigint").alias("with_visits"),
+            F.count("__oid").alias("with_options"),
+            F.sum(F.coalesce("__definition", F.lit(0))).cast("bigint").alias("with_definition"),
+        )
+    )
+    joined = sub_section.join(members, F.col("id") == F.col("__sid"), "left")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        F.col("id").alias("subsection_id"),
+        "name",
+        *[F.coalesce(c, zero).alias(c) for c in ("variable_count", "with_visits", "with_options", "with_definition")],
+    )
