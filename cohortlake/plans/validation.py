@@ -125,12 +125,36 @@ def _target_keys(tables: Mapping[str, DataFrame], ref: str) -> DataFrame:
     return tables[table].select(F.col(column).alias("__target")).where(F.col("__target").isNotNull()).distinct()
 
 
+_INTEGRAL = ("tinyint", "smallint", "int", "bigint")
+
+
+def dense_key_range(df: DataFrame, column: str) -> tuple[int, int] | None:
+    """(low, high) when the non-null values of ``column`` are exactly low..high, each once; else None.
+
+    One aggregate over the target table (the distinct count shuffles only
+    its keys). Gap-free numbered keys such as ``ll_nr`` pass, which lets a
+    reference check test a range instead of joining the referring table.
+    """
+    if df.schema[column].dataType.simpleString() not in _INTEGRAL:
+        return None
+    low, high, n, distinct = df.agg(
+        F.min(column), F.max(column), F.count(column), F.count_distinct(column)
+    ).first()
+    if n and n == distinct and high - low + 1 == n:
+        return int(low), int(high)
+    return None
+
+
 def check_references(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Non-null references whose target key does not exist (left anti joins).
+    """Non-null references whose target key does not exist.
 
-    Targets are reduced to their distinct keys first; Spark broadcasts the
-    small ones and sort-merge joins the large ones.
+    A target whose keys form one gap-free range is checked with a range
+    filter, so the referring table (for ``who_when`` the largest) is not
+    shuffled. Other targets are reduced to their distinct keys and
+    anti-joined; Spark broadcasts the small ones and sort-merge joins the
+    large ones.
     """
+    ranges: dict[str, tuple[int, int] | None] = {}
     parts = []
     for name, entity in ENTITIES.items():
         for attr in entity.references:
@@ -138,7 +162,14 @@ def check_references(tables: Mapping[str, DataFrame]) -> DataFrame:
             refs = df.select(_text(entity.first).alias("key"), F.col(attr.name).alias("__ref")).where(
                 F.col("__ref").isNotNull()
             )
-            missing = refs.join(_target_keys(tables, attr.refers_to), F.col("__ref") == F.col("__target"), "left_anti")
+            target_table, target_column = attr.refers_to.split(".")
+            if attr.refers_to not in ranges:
+                ranges[attr.refers_to] = dense_key_range(tables[target_table], target_column)
+            dense = ranges[attr.refers_to]
+            if dense is not None and df.schema[attr.name].dataType.simpleString() in _INTEGRAL:
+                missing = refs.where(~F.col("__ref").between(dense[0], dense[1]))
+            else:
+                missing = refs.join(_target_keys(tables, attr.refers_to), F.col("__ref") == F.col("__target"), "left_anti")
             parts.append(
                 missing.select(
                     F.lit(name).alias("entity"),

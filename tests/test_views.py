@@ -90,3 +90,16 @@ def test_pinned_release_builds_that_release(spark, root):
     assert who.count() == raw_rows
     ids = sorted(r["ll_nr"] for r in who.collect())
     assert ids == list(range(raw_rows))
+
+
+def test_dense_key_range(spark):
+    from cohortlake.plans.validation import dense_key_range
+
+    def rng(values):
+        return dense_key_range(spark.createDataFrame([(v,) for v in values], "k bigint"), "k")
+
+    assert rng([0, 1, 2, 3]) == (0, 3)
+    assert rng([3, None, 1, 2]) == (1, 3)
+    assert rng([0, 1, 1, 2]) is None  # repeated key
+    assert rng([0, 2, 3]) is None  # gap
+    assert rng([None]) is None
