@@ -128,21 +128,41 @@ def _target_keys(tables: Mapping[str, DataFrame], ref: str) -> DataFrame:
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint")
 
 
-def dense_key_range(df: DataFrame, column: str) -> tuple[int, int] | None:
-    """(low, high) when the non-null values of ``column`` are exactly low..high, each once; else None.
-
-    One aggregate over the target table (the distinct count shuffles only
-    its keys). Gap-free numbered keys such as ``ll_nr`` pass, which lets a
-    reference check test a range instead of joining the referring table.
+def dense_key_ranges(tables: Mapping[str, DataFrame], refs: list[str]) -> dict[str, tuple[int, int] | None]:
+    """Per ``table.column`` in ``refs``: (low, high) when its non-null values are exactly low..high,
+    each once; else None.
+
+    The keys of all integral targets are stacked and summarised in one
+    aggregation (min, max, count, distinct count), one row per target.
+    Gap-free numbered keys such as ``ll_nr`` pass, which lets a reference
+    check test a range instead of joining the referring table.
     """
-    if df.schema[column].dataType.simpleString() not in _INTEGRAL:
-        return None
-    low, high, n, distinct = df.agg(
-        F.min(column), F.max(column), F.count(column), F.count_distinct(column)
-    ).first()
-    if n and n == distinct and high - low + 1 == n:
-        return int(low), int(high)
-    return None
+    out: dict[str, tuple[int, int] | None] = {ref: None for ref in refs}
+    stacked = []
+    for ref in refs:
+        table, column = ref.split(".")
+        df = tables[table]
+        if df.schema[column].dataType.simpleString() in _INTEGRAL:
+            stacked.append(df.select(F.lit(ref).alias("__target"), F.col(column).cast("bigint").alias("__key")))
+    if not stacked:
+        return out
+    union = stacked[0]
+    for part in stacked[1:]:
+        union = union.unionByName(part)
+    rows = (
+        union.groupBy("__target")
+        .agg(F.min("__key"), F.max("__key"), F.count("__key"), F.count_distinct("__key"))
+        .collect()
+    )
+    for ref, low, high, n, distinct in rows:
+        if n and n == distinct and high - low + 1 == n:
+            out[ref] = (int(low), int(high))
+    return out
+
+
+def dense_key_range(df: DataFrame, column: str) -> tuple[int, int] | None:
+    """``dense_key_ranges`` for a single column of one table."""
+    return dense_key_ranges({"t": df}, [f"t.{column}"])[f"t.{column}"]
 
 
 def check_references(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -154,7 +174,8 @@ def check_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     anti-joined; Spark broadcasts the small ones and sort-merge joins the
     large ones.
     """
-    ranges: dict[str, tuple[int, int] | None] = {}
+    targets = sorted({a.refers_to for e in ENTITIES.values() for a in e.references})
+    ranges = dense_key_ranges(tables, targets)
     parts = []
     for name, entity in ENTITIES.items():
         for attr in entity.references:
@@ -162,9 +183,6 @@ def check_references(tables: Mapping[str, DataFrame]) -> DataFrame:
             refs = df.select(_text(entity.first).alias("key"), F.col(attr.name).alias("__ref")).where(
                 F.col("__ref").isNotNull()
             )
-            target_table, target_column = attr.refers_to.split(".")
-            if attr.refers_to not in ranges:
-                ranges[attr.refers_to] = dense_key_range(tables[target_table], target_column)
             dense = ranges[attr.refers_to]
             if dense is not None and df.schema[attr.name].dataType.simpleString() in _INTEGRAL:
                 missing = refs.where(~F.col("__ref").between(dense[0], dense[1]))
