@@ -22,6 +22,8 @@ from cohortlake.plans.schema import ENTITIES, MULTI_REFERENCES
 VIOLATION_COLUMNS = ("entity", "attribute", "rule", "key", "value")
 VIOLATION_SCHEMA = "entity string, attribute string, rule string, key string, value string"
 
+_INTEGRAL = ("tinyint", "smallint", "int", "bigint")
+
 
 def _text(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
@@ -99,25 +101,30 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     The keys of all tables are stacked and counted in one grouped aggregation
     (one shuffle, with map-side partial counts, so a repeated key is reduced
-    before the shuffle); nulls are skipped.
+    before the shuffle); nulls are skipped. Integer keys are grouped as
+    64-bit numbers and only the reported duplicates are written as text.
     """
-    keys = []
-    for name, entity in ENTITIES.items():
-        key = entity.unique
-        if key is None:
-            continue
-        keys.append(
-            tables[name]
-            .where(F.col(key).isNotNull())
-            .select(F.lit(name).alias("entity"), F.lit(key).alias("attribute"), _text(key).alias("key"))
+    unique = [(name, entity.unique) for name, entity in ENTITIES.items() if entity.unique is not None]
+    integral = all(tables[n].schema[k].dataType.simpleString() in _INTEGRAL for n, k in unique)
+    keys = [
+        tables[name]
+        .where(F.col(key).isNotNull())
+        .select(
+            F.lit(name).alias("entity"),
+            F.lit(key).alias("attribute"),
+            (F.col(key).cast("bigint") if integral else _text(key)).alias("key"),
         )
+        for name, key in unique
+    ]
     counts = (
         _union(keys, next(iter(tables.values())))
         .groupBy("entity", "attribute", "key")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
     )
-    return counts.select("entity", "attribute", F.lit("unique").alias("rule"), "key", _text("n").alias("value"))
+    return counts.select(
+        "entity", "attribute", F.lit("unique").alias("rule"), _text("key").alias("key"), _text("n").alias("value")
+    )
 
 
 def _target_keys(tables: Mapping[str, DataFrame], ref: str) -> DataFrame:
@@ -125,8 +132,6 @@ def _target_keys(tables: Mapping[str, DataFrame], ref: str) -> DataFrame:
     return tables[table].select(F.col(column).alias("__target")).where(F.col("__target").isNotNull()).distinct()
 
 
-_INTEGRAL = ("tinyint", "smallint", "int", "bigint")
-
 
 def dense_key_ranges(tables: Mapping[str, DataFrame], refs: list[str]) -> dict[str, tuple[int, int] | None]:
     """Per ``table.column`` in ``refs``: (low, high) when its non-null values are exactly low..high,
