@@ -441,3 +441,9 @@ def subsection_coverage(spark: SparkSession, root: str, release: str | None = No
     """Per subsection: member variables, and how many have visits, answer options and a definition."""
     cat = _catalogue(spark, root, release)
     return views.subsection_coverage(cat.sub_section, cat.subsection_variable, cat.variable, cat.variable_enum)
+
+
+def variables_by_assessment(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Measurement links, distinct variables and visit types per assessment round."""
+    cat = _catalogue(spark, root, release)
+    return views.variables_by_assessment(cat.whatwhen_raw, cat.variant)

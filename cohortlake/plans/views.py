@@ -335,3 +335,21 @@ def subsection_coverage(
         "name",
         *[F.coalesce(c, zero).alias(c) for c in ("variable_count", "with_visits", "with_options", "with_definition")],
     )
+
+
+def variables_by_assessment(whatwhen_raw: DataFrame, variant: DataFrame) -> DataFrame:
+    """(assessment_id, link_count, variable_count, variant_count) per assessment round.
+
+    Each measurement link takes the assessment round of every visit-type row
+    with its VARIANT_ID; links with a null, unknown or round-less visit type
+    go to a null round. The visit-type table is bounded by the number of
+    visit types, so Spark's size check broadcasts it.
+    """
+    variants = variant.select(F.col("id").alias("__vid"), "assessment_id")
+    links = whatwhen_raw.select("VARIABLE_ID", "VARIANT_ID")
+    joined = links.join(variants, F.col("VARIANT_ID") == F.col("__vid"), "left")
+    return joined.groupBy("assessment_id").agg(
+        F.count(F.lit(1)).alias("link_count"),
+        F.count_distinct("VARIABLE_ID").alias("variable_count"),
+        F.count_distinct("VARIANT_ID").alias("variant_count"),
+    )
