@@ -1,0 +1 @@
+"""Raw release tables, release choice, comma-separated input and tab-separated export."""
