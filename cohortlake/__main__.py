@@ -15,6 +15,7 @@ settings such as ``spark.checkpoint.dir`` are taken from there.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("name")
     one.add_argument("--root", required=True)
     one.add_argument("--out", required=True)
+    one.add_argument("--release", help="for jobs built for one release")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"cohortlake-{args.command}").getOrCreate()
@@ -48,7 +50,12 @@ def main(argv: list[str] | None = None) -> int:
         job = getattr(jobs, args.name, None)
         if job is None or args.name.startswith("_"):
             parser.error(f"unknown job {args.name!r}")
-        job(spark, args.root).write.parquet(args.out)
+        kwargs = {}
+        if args.release is not None:
+            if "release" not in inspect.signature(job).parameters:
+                parser.error(f"job {args.name!r} takes no release")
+            kwargs["release"] = args.release
+        job(spark, args.root, **kwargs).write.parquet(args.out)
         return 0
     for row in result.collect():
         print("\t".join(str(v) for v in row))

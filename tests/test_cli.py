@@ -20,3 +20,11 @@ def test_debug_run_prints_every_table(spark, data_dir, scratch, capsys):
     lines = capsys.readouterr().out.strip().splitlines()
     assert len(lines) == 12 and lines[0].split("\t")[0] == "age_group"
     assert spark.read.parquet(f"{scratch}/report").columns == ["entity", "attribute", "rule", "key", "value"]
+
+
+def test_single_job_for_a_pinned_release(spark, data_dir, scratch):
+    root = str(data_dir / "sf0.001")
+    out = f"{scratch}/who"
+    assert main(["job", "who", "--root", root, "--out", out, "--release", "2023-12-01"]) == 0
+    expected = spark.read.parquet(f"{root}/cat_who.parquet").where("RELEASE = '2023-12-01'").count()
+    assert spark.read.parquet(out).count() == expected
