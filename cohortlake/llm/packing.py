@@ -82,7 +82,7 @@ class WordTokenizer:
                 parts[chunk] = (word.lower(), chunk[len(word) :])
             else:
                 parts[chunk] = (chunk, b"")
-        new = {p for pair in parts.values() for p in pair if p} - self._words.keys()
+        new = {p for pair in parts.values() for p in pair if p and p not in self._words}
         if len(self._words) + len(new) > CACHED_WORDS:
             self._words = {}
             new = {p for pair in parts.values() for p in pair if p}
@@ -99,8 +99,8 @@ class WordTokenizer:
             return b"".join([self._chunks[w] for w in words])
         except KeyError:
             distinct = set(words)
-            self._learn(distinct - self._chunks.keys())
-            if not distinct <= self._chunks.keys():  # the cache was emptied meanwhile
+            self._learn({w for w in distinct if w not in self._chunks})
+            if any(w not in self._chunks for w in distinct):  # the cache was emptied meanwhile
                 self._learn(distinct)
             return b"".join([self._chunks[w] for w in words])
 
