@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm import decontaminate, line_dedup, packing, simhash
+from cohortlake.llm import decontaminate, licenses, line_dedup, packing, passages, quality, sharding, simhash, web_text
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -56,3 +56,42 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     found = simhash.near_duplicates(read(spark, root, "documents"), shingle=3, max_distance=3)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in every document."""
+    return licenses.find_licenses(read(spark, root, "documents"))
+
+
+def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the documents labelled as good."""
+    return read(spark, root, "labels").where("quality = 1").select("doc_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's text statistics, its likeness to trusted documents, and the verdict."""
+    return quality.rate_documents(read(spark, root, "documents"), trusted_documents(spark, root))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    found = web_text.extract_articles(read(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's place in 16 shards of equal row counts, with equal texts side by side."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, root, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("same_text"),
+    )
+    placed = sharding.assign_shards(docs, "same_text", n_shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage that several documents share, in each of them."""
+    return passages.repeated_passages(read(spark, root, "documents"))

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlake.llm.expressions import as_columns, bind
 from cohortlake.llm.scratch import Scratch
 
 # Bits set per line, and filter bits provided for each document; a filter is a power of two of bits.
@@ -150,14 +151,12 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     def keep(pair):
         left = F.array_except(F.sequence(F.lit(0), F.size(pair["lines"]) - 1), pair["dropped"])
         return F.struct(
-            F.array_join(F.transform(left, lambda n: F.get(pair["lines"], n)), "\n").alias("text"),
+            F.array_join(F.transform(left, lambda n: F.get(pair["lines"], n)), "\n").alias(text),
             F.size(pair["lines"]).cast("bigint").alias("n_lines"),
             F.size(pair["dropped"]).cast("bigint").alias("n_dropped"),
         )
 
-    # Lambda variables hold the split lines, so that each text is split once.
-    kept = F.transform(F.array(F.struct(lines.alias("lines"), dropped.alias("dropped"))), keep)[0]
-    done = rows.join(drops, same, "left").select("row", kept.alias("kept"))
-    rest = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    columns = [F.col("kept.text").alias(c) if c == text else F.col("row")[c].alias(c) for c in rest]
-    return done.select(*columns, "kept.n_lines", "kept.n_dropped")
+    kept = bind(F.struct(lines.alias("lines"), dropped.alias("dropped")), keep)
+    columns = [F.col("row")[c].alias(c) for c in docs.columns if c not in (text, "n_lines", "n_dropped")]
+    done = rows.join(drops, same, "left").select(*columns, as_columns(kept))
+    return done.select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
