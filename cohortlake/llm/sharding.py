@@ -30,8 +30,8 @@ def _propagate(linked: DataFrame, quota: list[int], scratch: Scratch) -> DataFra
     n = len(quota)
     for step in range(MAX_ROUNDS):
         held = _counts(linked, "shard", n)
-        room = [max(0, q - h) for q, h in zip(quota, held, strict=True)]
-        # A last gap of 2% is left to documents without links, else each round would only halve it.
+        # A shard counts as full a little below its quota, as the number that moves is only near what is asked.
+        room = [max(0, q - q // 20 - h) for q, h in zip(quota, held, strict=True)]
         open_shards = [k for k in range(n) if room[k] > quota[k] // 50]
         votes = linked.groupBy("group", "shard").count().where(F.col("shard").isin(open_shards))
         # The hash breaks ties between shards, alike for all members of a group.

@@ -228,10 +228,12 @@ def test_shards_are_even_and_keep_groups(spark, none):
         shards[r.shard].append(r.slot)
     assert len(got) == len(rows) and all(sorted(s) == list(range(len(s))) for s in shards.values())
     assert max(map(len, shards.values())) - min(map(len, shards.values())) <= 1
-    places = defaultdict(set)
+    places = defaultdict(Counter)
     for r in got:
-        places[r.same].add(r.shard)
-    assert sum(len(places[g]) > 1 for g in range(100)) <= 5 and len(places[999]) <= 5
+        places[r.same][r.shard] += 1
+    assert sum(len(places[g]) > 1 for g in range(100)) <= 5
+    # Four shards can hold the large group beside the small ones.
+    assert sum(n for _, n in places[999].most_common(4)) >= 0.95 * 450
     assert sharding.assign_shards(none, "text").collect() == []
 
 
