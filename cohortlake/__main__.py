@@ -21,6 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from cohortlake import jobs
+from cohortlake.plans.publish import PublishRefused
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -43,7 +44,11 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"cohortlake-{args.command}").getOrCreate()
     if args.command == "build":
-        result = jobs.catalogue_build(spark, args.root, args.release, args.target)
+        try:
+            result = jobs.catalogue_build(spark, args.root, args.release, args.target, refuse="raise")
+        except PublishRefused as refused:
+            print(refused, file=sys.stderr)
+            return 1
     elif args.command == "debug":
         result = jobs.catalogue_debug_run(spark, args.root, args.release, args.report)
     else:

@@ -57,7 +57,7 @@ def is_int32_text(c: Column | str) -> Column:
     Null input gives null, so callers treat null as "not checked".
     """
     text = _col(c).cast("string")
-    digits_ok = text.rlike(r"^-?[0-9]+$")
+    digits_ok = text.rlike(r"^-?[0-9]+\z")
     as_number = text.try_cast("decimal(38,0)")
     return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
         digits_ok & as_number.isNotNull() & as_number.between(INT32_MIN, INT32_MAX)

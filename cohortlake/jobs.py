@@ -325,19 +325,27 @@ def _outcome_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 
 def catalogue_build(
-    spark: SparkSession, root: str, pinned: str | None = None, target: str | None = None
+    spark: SparkSession,
+    root: str,
+    pinned: str | None = None,
+    target: str | None = None,
+    refuse: str = "return",
 ) -> DataFrame:
     """(table_name, row_count) of the twelve tables built for the chosen release.
 
     The tables are published under ``target`` as one new version only when
     the validation report is empty; otherwise the current version stays.
     Without ``target`` the job publishes into a new folder under the shared
-    checkpoint folder.
+    checkpoint folder. ``refuse="raise"`` raises ``PublishRefused`` with the
+    number of violations instead of returning the counts of refused tables.
     """
     release = raw.select_release(spark, root, pinned)
     cat = Catalogue(spark, root, release)
-    outcome = publish.publish_catalogue(spark, cat.tables(), target or scratch_path(spark, "catalogue"), release)
-    cat.discard_intermediate()
+    target = target or scratch_path(spark, "catalogue")
+    try:
+        outcome = publish.publish_catalogue(spark, cat.tables(), target, release, refuse)
+    finally:
+        cat.discard_intermediate()
     return _outcome_frame(spark, outcome.row_counts)
 
 

@@ -69,9 +69,13 @@ def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         raise RuntimeError(f"could not move the manifest into place at {path}")
 
 
-def new_version_name(release: str) -> str:
-    """Publish time in milliseconds, the release and a random suffix; sorts by publish time."""
-    return f"{int(time.time() * 1000):013d}-{release}-{uuid.uuid4().hex[:8]}"
+def new_version_name(release: str, current: str | None = None) -> str:
+    """Publish time in milliseconds, the release and a random suffix; sorts after the ``current`` version.
+
+    When the clock has gone back, the number follows that of the current version.
+    """
+    least = int(current.partition("-")[0]) + 1 if current else 0
+    return f"{max(least, int(time.time() * 1000)):013d}-{release}-{uuid.uuid4().hex[:8]}"
 
 
 def version_path(target: str, version: str) -> str:
@@ -151,7 +155,8 @@ def publish_catalogue(
     the default returns an outcome with ``published=False``. Either way the
     previously published version stays current.
     """
-    version = new_version_name(release)
+    current = current_manifest(spark, target)
+    version = new_version_name(release, current and current["version"])
     folder = version_path(target, version)
     staged = stage_tables(tables, folder)
     report = validation_report(staged)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from cohortlake import jobs
 from cohortlake.__main__ import main
 
-from .conftest import as_bag
+from .conftest import as_bag, clean_release, write_tables
 
 
 def test_single_job_writes_parquet(spark, data_dir, scratch):
@@ -28,3 +28,9 @@ def test_single_job_for_a_pinned_release(spark, data_dir, scratch):
     assert main(["job", "who", "--root", root, "--out", out, "--release", "2023-12-01"]) == 0
     expected = spark.read.parquet(f"{root}/cat_who.parquet").where("RELEASE = '2023-12-01'").count()
     assert spark.read.parquet(out).count() == expected
+
+
+def test_refused_build_exits_with_its_violations(spark, scratch, capsys):
+    root = write_tables(spark, f"{scratch}/raw", clean_release("2024-01-01", extra_variable_id=1 << 40))
+    assert main(["build", "--root", root, "--target", f"{scratch}/published"]) == 1
+    assert "violations" in capsys.readouterr().err

@@ -44,3 +44,10 @@ def test_join_present_ids_keeps_order_and_repeats(spark):
 def test_lower_case_is_unicode_aware(spark):
     got = values(spark, F.lower("v"), ["MALE", "Other ", "ÉCOLE", "İ"])
     assert got[:3] == ["male", "other ", "école"]
+
+
+def test_a_line_break_after_digits_is_not_a_number(spark):
+    from cohortlake.functions import text
+
+    df = spark.createDataFrame([("1975",), ("1975\n",)], "v string")
+    assert [r[0] for r in df.select(text.is_int32_text("v")).collect()] == [True, False]

@@ -63,3 +63,9 @@ def test_rerun_after_a_stopped_run_publishes_same_ids(spark, scratch):
     second = publish.current_manifest(spark, target)
     assert second["version"] != first["version"] and second["version"] != leftover.rsplit("/", 1)[-1]
     assert {name: published_rows(spark, target, name) for name in TABLE_NAMES} == expected
+
+
+def test_version_names_rise_when_the_clock_goes_back(monkeypatch):
+    first = publish.new_version_name("2024-01-01")
+    monkeypatch.setattr(publish.time, "time", lambda: 1.0)
+    assert publish.new_version_name("2024-01-01", first) > first
