@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cohortlake.llm.scratch import Scratch
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|title|textarea|select)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
@@ -143,6 +145,7 @@ def extract_articles(pages: DataFrame, url: str = "url", page: str = "html") ->
     text is replaced.
     """
     host = F.coalesce(F.regexp_extract(F.lower(url), "^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
-    templates = article_paths(_containers(pages, host.alias("host"), page))
+    # As a written table, the templates are broadcast when small; otherwise the pages of a large host are split over tasks.
+    templates = Scratch(pages.sparkSession).write(article_paths(_containers(pages, host.alias("host"), page)), "host-templates")
     rows = pages.select(F.struct(*[c for c in pages.columns if c not in ("text", page)]).alias("row"), F.col(page).alias("page"), host.alias("host"))
     return rows.join(templates, "host", "left").select("row.*", _extract("page", "article").alias("text"))
