@@ -17,16 +17,25 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._paths: dict[int, str] = {}
+        # Holding the tables keeps their ids from being used again.
+        self._written: dict[int, tuple[DataFrame, str]] = {}
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` as read back from its own new Parquet folder."""
         path = scratch_path(self._spark, name)
         df.write.option("compression", "zstd").parquet(path)
         table = self._spark.read.schema(df.schema).parquet(path)
-        self._paths[id(table)] = path
+        self._written[id(table)] = table, path
         return table
 
     def remove(self, table: DataFrame) -> None:
         """Deletes the folder of a table that this object wrote; nothing may read it afterwards."""
-        remove_own_folder(self._spark, self._paths.pop(id(table)))
+        remove_own_folder(self._spark, self._written.pop(id(table))[1])
+
+    def finish(self, df: DataFrame, name: str) -> DataFrame:
+        """Writes a job's result and deletes all tables that this object wrote before."""
+        before = list(self._written)
+        result = self.write(df, name)
+        for table in before:
+            remove_own_folder(self._spark, self._written.pop(table)[1])
+        return result
