@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.functions import null_if_token
 from cohortlake.operators.closure import transitive_closure
+from cohortlake.operators.numbering import materialize
 from cohortlake.plans import publish, quality, validation, views
 from cohortlake.plans.catalogue import TABLE_NAMES, Catalogue
-from cohortlake.session import scratch_path
+from cohortlake.session import remove_own_folder, scratch_path
 from cohortlake.sources import delimited, raw
 from cohortlake.streaming import variant_counts
 
@@ -180,12 +182,12 @@ def count_by_subsection(spark: SparkSession, root: str, release: str | None = No
 
 def count_by_variant(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
     """Participant links and distinct participants per visit type."""
-    return views.count_by_variant(_catalogue(spark, root, release).who_when_links)
+    return views.count_by_variant(_catalogue(spark, root, release).counted_links)
 
 
 def approx_count_by_variant(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
     """Exact link counts and approximate distinct participants per visit type."""
-    return views.approx_count_by_variant(_catalogue(spark, root, release).who_when_links)
+    return views.approx_count_by_variant(_catalogue(spark, root, release).counted_links)
 
 
 def cohort_count(
@@ -199,19 +201,19 @@ def cohort_count(
 ) -> DataFrame:
     """The number of participants meeting every given filter, as one row."""
     cat = _catalogue(spark, root, release)
-    return views.cohort_count(cat.who, cat.who_when_links, gender, age_group_at_1a, subcohort, variant_id)
+    return views.cohort_count(cat.counted_who, cat.counted_links, gender, age_group_at_1a, subcohort, variant_id)
 
 
 def cohort_counts_by_group(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
     """Participants and linked participants per gender and first age band."""
     cat = _catalogue(spark, root, release)
-    return views.cohort_counts_by_group(cat.who, cat.who_when_links)
+    return views.cohort_counts_by_group(cat.counted_who, cat.counted_links)
 
 
 def count_by_assessment(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
     """Participant links and distinct participants per assessment round."""
     cat = _catalogue(spark, root, release)
-    return views.count_by_assessment(cat.who_when_links, cat.variant)
+    return views.count_by_assessment(cat.counted_links, cat.variant)
 
 
 def section_tree_nested(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
@@ -273,9 +275,8 @@ def csv_release_scan(spark: SparkSession, path: str, table: str = "cat_variable"
 
     Null tokens in text columns read as null, except in the answer options.
     """
-    return delimited.read_by_header(
-        spark, path, raw.INPUT_TYPES[table], null_tokens=table != "cat_enumeration"
-    )
+    text = delimited.as_given if table == "cat_enumeration" else null_if_token
+    return delimited.read_by_header(spark, path, raw.INPUT_TYPES[table], text=text)
 
 
 def csv_bad_line_rejects(
@@ -370,9 +371,13 @@ def catalogue_debug_run(
     and the full violation report is written to ``report_path`` (default: a
     new folder under the shared checkpoint folder) for inspection.
     """
-    release = raw.select_release(spark, root, pinned)
-    cat = Catalogue(spark, root, release)
-    staged = publish.stage_tables(cat.tables(), scratch_path(spark, "debug-tables"))
+    return _debug_run(Catalogue(spark, root, raw.select_release(spark, root, pinned)), report_path)
+
+
+def _debug_run(cat: Catalogue, report_path: str | None) -> DataFrame:
+    spark = cat.spark
+    staging = scratch_path(spark, "debug-tables")
+    staged = publish.stage_tables(cat.tables(), staging)
     cat.discard_intermediate()
     report_path = report_path or scratch_path(spark, "violations")
     validation.validation_report(staged).write.parquet(report_path)
@@ -382,10 +387,40 @@ def catalogue_debug_run(
         for r in written.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     counts = publish.row_counts(staged)
+    remove_own_folder(spark, staging)
     rows = [(name, counts[name], int(per_entity.get(name, 0))) for name in TABLE_NAMES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, violation_count bigint")
 
 
+def csv_catalogue_build(
+    spark: SparkSession, folder: str, release: str, target: str | None = None, refuse: str = "return"
+) -> DataFrame:
+    """The nightly job for a release that arrives as comma-separated files.
+
+    Builds, validates and publishes as ``catalogue_build`` does, and returns
+    the tables' tab-separated records (table_name, record_no, record), also
+    when publishing is refused. A line with more fields than its header
+    raises ``BadLinesError``.
+    """
+    cat = Catalogue.from_files(spark, folder, release)
+    try:
+        publish.publish_catalogue(spark, cat.tables(), target or scratch_path(spark, "catalogue"), release, refuse)
+        return materialize(cat.tsv_records(), "records")
+    finally:
+        cat.discard_intermediate()
+
+
+def csv_debug_build(
+    spark: SparkSession, folder: str, release: str, report_path: str | None = None, rejects: str | None = None
+) -> DataFrame:
+    """``catalogue_debug_run`` for comma-separated files; lines with too many fields are skipped.
+
+    The skipped lines are written to ``rejects`` with their file (default: a
+    new folder under the shared checkpoint folder).
+    """
+    return _debug_run(Catalogue.from_files(spark, folder, release, rejects or scratch_path(spark, "rejects")), report_path)
+
+
 # ---------------------------------------------------------------- streaming
 
 
@@ -395,21 +430,23 @@ def count_by_variant_stream(
     release: str | None = None,
     output: str | None = None,
     checkpoint: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Per-visit counts kept by a streaming query over the participant-link files.
 
     Reads the link table of ``root`` as a file stream (``files_per_batch``
     files per micro-batch), processes all that is present, and returns the
     current counts. Rerunning with the same ``output`` and ``checkpoint``
-    resumes after the last completed batch and counts new files only.
+    resumes after the last completed batch and counts new files only. Each
+    release has its own folder in both, so a new release starts from 0.
     """
     cat = _catalogue(spark, root, release)
     links = raw.stream_all(spark, root, "cat_whowhen", files_per_batch).where(
         F.col("RELEASE") == F.lit(cat.release)
     )
-    output = output or scratch_path(spark, "variant-counts")
-    query = variant_counts.start(links, cat.crosswalk, output, checkpoint or scratch_path(spark, "variant-counts-state"))
+    output = f"{output or scratch_path(spark, 'variant-counts')}/{cat.release}"
+    checkpoint = f"{checkpoint or scratch_path(spark, 'variant-counts-state')}/{cat.release}"
+    query = variant_counts.start(links, cat.crosswalk, output, checkpoint)
     query.awaitTermination()
     return variant_counts.read_counts(spark, output)
 

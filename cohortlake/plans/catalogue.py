@@ -14,7 +14,7 @@ for Catalyst to optimise.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,9 @@ from cohortlake.functions import join_present_ids
 from cohortlake.operators.numbering import dense_number
 from cohortlake.operators.relational import distinct_id_lists, first_by_order, lookup, stack_roles
 from cohortlake.session import remove_own_folder, scratch_path
+from cohortlake.sources.delimited import tsv_record
 from cohortlake.sources.raw import read_release, select_release
+from cohortlake.sources.release_files import read_release_files
 
 TABLE_NAMES = (
     "age_group",
@@ -40,6 +42,9 @@ TABLE_NAMES = (
     "who_when",
 )
 
+# Tables whose first column is a gap-free number from 0.
+NUMBERED_TABLES = ("section", "sub_section", "tree", "subsection_variable", "who", "who_when")
+
 WHO_COLUMNS = (
     "ll_nr",
     "gender_group",
@@ -69,9 +74,9 @@ VARIABLE_COLUMNS = (
 
 
 def build_lookup(raw: DataFrame, key: str, label: str, lower: bool = False) -> DataFrame:
-    """(id, name) from a raw lookup table; repeats kept, null tokens already null."""
+    """(id, name, _line) from a raw lookup table; repeats kept, null tokens already null."""
     name = F.lower(F.col(label)) if lower else F.col(label)
-    return raw.select(F.col(key).cast("bigint").alias("id"), name.alias("name"))
+    return raw.select(F.col(key).cast("bigint").alias("id"), name.alias("name"), F.col("LINE_NO").alias("_line"))
 
 
 def build_variant(raw_variant: DataFrame) -> DataFrame:
@@ -259,17 +264,31 @@ class Catalogue:
     def __init__(self, spark: SparkSession, root: str, release: str | None = None):
         self.spark = spark
         self.root = root
+        self._files: dict[str, DataFrame] | None = None
         self.release = release if release is not None else select_release(spark, root)
         # Numbered intermediate tables of this catalogue live under one folder of
         # the shared checkpoint folder, so a job that no longer needs them can
         # remove exactly what it made.
         self.scratch = scratch_path(spark, "catalogue")
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, folder: str, release: str, rejects: str | None = None) -> Catalogue:
+        """The catalogue of a release given as comma-separated files; see ``read_release_files``."""
+        cat = cls(spark, folder, release)
+        try:
+            cat._files = read_release_files(spark, folder, cat.scratch, rejects)
+        except Exception:
+            cat.discard_intermediate()
+            raise
+        return cat
+
     def discard_intermediate(self) -> None:
         """Removes this catalogue's numbered intermediate tables; its tables are unusable afterwards."""
         remove_own_folder(self.spark, self.scratch)
 
     def raw(self, table: str, columns=None, normalize: bool = True) -> DataFrame:
+        if self._files is not None:
+            return self._files[table].select(*(columns or "*"))
         return read_release(self.spark, self.root, table, self.release, columns, normalize)
 
     # raw inputs -------------------------------------------------------
@@ -282,17 +301,29 @@ class Catalogue:
         return self.raw("cat_whatwhen", ["LINE_NO", "VARIABLE_ID", "VARIANT_ID"])
 
     # lookups ------------------------------------------------------------
+    @cached_property
+    def age_group_rows(self) -> DataFrame:
+        return build_lookup(self.raw("cat_agegroup", ["LINE_NO", "AGEGROUP_ID", "LABEL"]), "AGEGROUP_ID", "LABEL")
+
     @cached_property
     def age_group(self) -> DataFrame:
-        return build_lookup(self.raw("cat_agegroup", ["AGEGROUP_ID", "LABEL"]), "AGEGROUP_ID", "LABEL")
+        return self.age_group_rows.select("id", "name")
+
+    @cached_property
+    def gender_group_rows(self) -> DataFrame:
+        return build_lookup(self.raw("cat_gender", ["LINE_NO", "GENDER_ID", "LABEL"]), "GENDER_ID", "LABEL", lower=True)
 
     @cached_property
     def gender_group(self) -> DataFrame:
-        return build_lookup(self.raw("cat_gender", ["GENDER_ID", "LABEL"]), "GENDER_ID", "LABEL", lower=True)
+        return self.gender_group_rows.select("id", "name")
+
+    @cached_property
+    def assessment_rows(self) -> DataFrame:
+        return build_lookup(self.raw("cat_assessment", ["LINE_NO", "ASSESSMENT_ID", "NAME"]), "ASSESSMENT_ID", "NAME")
 
     @cached_property
     def assessment(self) -> DataFrame:
-        return build_lookup(self.raw("cat_assessment", ["ASSESSMENT_ID", "NAME"]), "ASSESSMENT_ID", "NAME")
+        return self.assessment_rows.select("id", "name")
 
     @cached_property
     def variant_rows(self) -> DataFrame:
@@ -363,6 +394,23 @@ class Catalogue:
         """Re-keyed links before numbering: (ll_nr, _line, variant_id)."""
         return rekey_links(self.raw("cat_whowhen", ["LINE_NO", "PARTICIPANT_ID", "VARIANT_ID"]), self.crosswalk)
 
+    # For counts, file positions tell participants apart as well as gap-free numbers do,
+    # so nothing is sorted and no participant code is written.
+    @cached_property
+    def counted_participants(self) -> DataFrame:
+        """Participant rows with their file position as ``ll_nr``."""
+        return self.raw("cat_who").withColumnRenamed("LINE_NO", "ll_nr")
+
+    @cached_property
+    def counted_who(self) -> DataFrame:
+        return build_who(self.counted_participants)
+
+    @cached_property
+    def counted_links(self) -> DataFrame:
+        """(ll_nr, _line, variant_id) with file positions as ``ll_nr``."""
+        whowhen = self.raw("cat_whowhen", ["LINE_NO", "PARTICIPANT_ID", "VARIANT_ID"])
+        return rekey_links(whowhen, build_crosswalk(self.counted_participants))
+
     @cached_property
     def who_when(self) -> DataFrame:
         return build_who_when(self.who_when_links, self.scratch)
@@ -382,6 +430,21 @@ class Catalogue:
             with ThreadPoolExecutor(max_workers=len(wave)) as pool:
                 list(pool.map(lambda name: getattr(self, name), wave))
 
+    def tsv_records(self) -> DataFrame:
+        """(table_name, record_no, record): every table's tab-separated export, one row per record.
+
+        Record 0 is the header. Numbered tables follow their numbers, the
+        others the position in their input file.
+        """
+        parts = []
+        for name, table in self.tables().items():
+            order = next((c for c in ("ll_nr", "id") if name in NUMBERED_TABLES and c == table.columns[0]), "_line")
+            rows = table if order != "_line" else getattr(self, f"{name}_rows")
+            header = self.spark.range(1).select(F.lit(0).cast("bigint").alias("record_no"), F.lit("\t".join(table.columns)).alias("record"))
+            records = rows.select((F.col(order) + 1).alias("record_no"), tsv_record(table.columns).alias("record"))
+            parts.append(header.unionByName(records).select(F.lit(name).alias("table_name"), "record_no", "record"))
+        return reduce(DataFrame.unionByName, parts)
+
     def tables(self) -> dict[str, DataFrame]:
         self.build_numbered()
         return {name: self.table(name) for name in TABLE_NAMES}

@@ -4,7 +4,7 @@ Layout under the target folder::
 
     versions/<version>/<table>/        Parquet, one folder per table
     versions/<version>/tsv/<table>/    the same table as tab-separated text
-    manifests/<version>.json           written last; names the tables and counts
+    manifests/<version>.json           written last; names the tables and counts, with the declared schema
 
 A version becomes current only when its manifest appears, and the manifest
 is written under a temporary name and renamed, so a reader sees either the
@@ -26,10 +26,11 @@ import time
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlake.plans.schema import ENTITIES
 from cohortlake.plans.validation import validation_report
 from cohortlake.sources.delimited import write_tsv
 
@@ -169,6 +170,6 @@ def publish_catalogue(
             raise PublishRefused(f"{violations} declared-schema violations; nothing published")
         return Outcome(version, False, counts, violations)
     _each(lambda item: write_tsv(item[1], f"{folder}/tsv/{item[0]}"), list(staged.items()))
-    manifest = {"version": version, "release": release, "tables": counts}
+    manifest = {"version": version, "release": release, "tables": counts, "schema": {n: asdict(e) for n, e in ENTITIES.items()}}
     _write_text_atomically(spark, f"{target.rstrip('/')}/manifests/{version}.json", json.dumps(manifest, sort_keys=True))
     return Outcome(version, True, counts, 0)

@@ -94,3 +94,18 @@ def test_lenient_mode_quarantines_bad_lines(spark, scratch):
     assert kept[0]["PARTICIPANT_ID"] == "LL7" and kept[0]["_corrupt_line"].endswith(",x")
     with pytest.raises(delimited.BadLinesError):
         jobs.csv_bad_line_rejects(spark, folder, "cat_who", strict=True)
+
+
+def test_files_with_different_column_order_short_lines_and_float_numbers(spark, scratch):
+    write(scratch, "part-0.csv", "LINE_NO,NAME,NOTE\n1.0,a,b\n2,short\n")
+    write(scratch, "part-1.csv", "NOTE,LINE_NO,NAME\nnote,3,name\n")
+    rows = delimited.read_by_header(spark, scratch, TYPES)
+    assert sorted(map(tuple, rows.collect())) == [(1, "a", "b"), (2, "short", None), (3, "name", "note")]
+    assert rows.count() == 3
+
+
+def test_bad_line_with_shifted_columns_is_quarantined(spark, scratch):
+    write(scratch, "part-0.csv", "NAME,LINE_NO,NOTE\na,1,x\nb, c,2,y\n")
+    good, bad = delimited.split_bad_lines(spark, scratch, TYPES)
+    assert [tuple(r) for r in good.collect()] == [(1, "a", "x")]
+    assert [(r["LINE_NO"], r["_corrupt_line"]) for r in bad.collect()] == [(None, "b, c,2,y")]
