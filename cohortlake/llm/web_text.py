@@ -15,6 +15,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
@@ -30,28 +31,71 @@ TOKEN = re.compile(
 )
 CONTAINERS = {"html", "head", "body", "nav", "header", "footer", "aside", "article", "main", "section", "div", "form", "ul", "ol", "dl", "table", "dialog", "menu", "figure", "details"}
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "blockquote", "pre", "figcaption", "hr", "address", "summary", "tbody", "thead", "caption"} | CONTAINERS
-FURNITURE = {"head", "nav", "header", "footer", "aside", "form", "dialog", "menu"}
+# Containers that never hold the article; a form or a header may.
+FURNITURE = {"head", "nav", "footer", "aside", "dialog", "menu"}
+# Containers of the page or its article, whatever words their attributes hold.
+ARTICLE = {"main", "article"}
+NEVER_FURNITURE = {"html", "body"} | ARTICLE
 # Words in class and id attributes that mark page furniture.
-NOTICE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|replies|disqus|sidebar|menu|navbar|nav|breadcrumbs?|footer|header|share|social|related)(?:$|[\s_-])", re.IGNORECASE)
+NOTICE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|replies|disqus|sidebar|menu|navbar|nav|breadcrumbs?|footer|share|social|related)(?:$|[\s_-])", re.IGNORECASE)
+HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 # Part of a host's text that the article's container must hold.
 MAIN_SHARE = 0.8
 
 
+@dataclass(slots=True)
+class Container:
+    """A container of a page, with what it and the containers inside it hold."""
+
+    name: str
+    path: str
+    parent: int
+    in_article: bool = False
+    furniture: bool = False
+    named: bool = False
+    header: bool = False
+    chars: int = 0
+    articles: int = 0
+    headlines: int = 0
+
+
+def _mark_furniture(found: list[Container]) -> None:
+    """Decides for each container whether it is page furniture, from its name and what it holds.
+
+    A name alone does not condemn a container with most of the page's text,
+    unless the page has an article elsewhere, nor a header with a headline.
+    """
+    for one in reversed(found[1:]):
+        above = found[one.parent]
+        above.chars += one.chars
+        above.articles += one.articles
+        above.headlines += one.headlines
+    page = found[0]
+    for one in found[1:]:
+        holds_article = 2 * one.chars > page.chars and (one.in_article or one.articles == page.articles)
+        by_name = one.named and not holds_article
+        by_header = one.header and not (one.in_article or one.headlines or holds_article)
+        one.furniture |= found[one.parent].furniture or by_name or by_header
+
+
 def read_blocks(page: str | None) -> Iterator[tuple[str, str, bool]]:
     """(container path, block text, in page furniture) for each text block of a page, in order.
 
     A container also yields an empty block where it starts.
     """
-    path: list[tuple[str, str, bool]] = [("", "", False)]
+    found = [Container("", "", 0)]
+    path = [0]
+    blocks: list[tuple[int, str]] = []
     parts: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, str, bool]]:
+    def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield path[-1][1], text, path[-1][2]
+            blocks.append((path[-1], text))
+            found[path[-1]].chars += len(text)
 
     page = page or ""
     for tag in TOKEN.finditer(page):
@@ -62,22 +106,32 @@ def read_blocks(page: str | None) -> Iterator[tuple[str, str, bool]]:
             parts.append(" ")
         if name not in BLOCKS:
             continue
-        yield from block()
+        end_block()
         if name not in CONTAINERS:
+            found[path[-1]].headlines += name == "h1" and not tag[2]
             continue
         if tag[2]:
-            if opened := [k for k, p in enumerate(path) if p[0] == name]:
+            if opened := [k for k, p in enumerate(path) if found[p].name == name]:
                 del path[opened[-1] :]
             continue
         labels = " ".join(a or b or c for a, b, c in LABEL.findall(tag[4]))
         mark = re.sub(r"[\d/]+", "#", labels)
-        # The header of an article belongs to it, that of a page does not.
-        own = name == "header" and any(p[0] in ("article", "main") for p in path)
-        outside = path[-1][2] or (name in FURNITURE and not own) or bool(NOTICE.search(labels))
-        path.append((name, f"{path[-1][1]}/{name}{'.' + mark if mark else ''}", outside))
-        yield path[-1][1], "", path[-1][2]
+        above = found[path[-1]]
+        one = Container(name, f"{above.path}/{name}{'.' + mark if mark else ''}", path[-1])
+        one.in_article = above.in_article or above.name in ARTICLE
+        one.articles = int(name in ARTICLE)
+        one.furniture = name in FURNITURE
+        if name not in NEVER_FURNITURE:
+            one.named = name == "form" or bool(NOTICE.search(labels))
+            one.header = name == "header" or bool(HEADER.search(labels))
+        path.append(len(found))
+        blocks.append((len(found), ""))
+        found.append(one)
     parts.append(page[at:])
-    yield from block()
+    end_block()
+    _mark_furniture(found)
+    for k, text in blocks:
+        yield found[k].path, text, found[k].furniture
 
 
 def _containers(pages: DataFrame, host, page: str) -> DataFrame:

@@ -220,6 +220,21 @@ def test_main_text_of_pages(spark):
     assert (got[7], got[8], got[9]) == ("", "", "plain text a < b")
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<body class='has-sidebar'><article>{}</article><aside>Other</aside>",
+        "<body><article class='post comments-open'>{}</article><div class='comments'>First!</div>",
+        "<body><form id='page'><div class='nav'>Menu</div><div>{}</div></form>",
+        "<body><div class='layout no-sidebar'>{}</div><div class='sidebar'>Other</div>",
+    ],
+)
+def test_names_do_not_hide_the_article(around):
+    # A made-up page.
+    page = around.format(f"<header class='entry-header'><h1>Title</h1></header><p>{prose(40, 1)}</p>")
+    assert web_text.main_text(page, None) == f"Title\n\n{prose(40, 1)}"
+
+
 def test_shards_are_even_and_keep_groups(spark, none):
     rows = [(k, k // 3 if k < 300 else None) for k in range(900)] + [(2000 + k, 999) for k in range(450)] + [(5, 1)]
     got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, same long"), "same", n_shards=8).collect()
