@@ -1,20 +1,22 @@
 """The main text of web pages, from the template that pages of one host share.
 
 Pages of a host are filled-in copies of a template. Each page is read as a list
-of containers, named by their path, with the text blocks they hold. Containers
-that occur equally often in every page form an equivalence class: their
-occurrence vectors are equal, which a combined hash over (page, count) shows
-without gathering a host's pages in one place. The classes nest by path into the
-host's template. Its text slots remain, and the one that holds most of the
-text is the article; menus, notices and other page furniture are never slots.
+of tokens: its containers, named by their path, and the text blocks they hold.
+Tokens that occur equally often in every page form an equivalence class: their
+occurrence vectors are equal, which sums of hashes over (page, count) show
+without gathering a host's pages in one place. Text in the class of a container
+comes with the template, as a menu or a disclaimer does. A container with other
+text is a slot, and all slots together are the page's own text. Slots also hold advertisements, comments and
+the like, which differ from page to page; those are known by the names of their
+containers.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -40,8 +42,8 @@ NEVER_FURNITURE = {"html", "body"} | ARTICLE
 NOTICE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|replies|disqus|sidebar|menu|navbar|nav|breadcrumbs?|footer|share|social|related)(?:$|[\s_-])", re.IGNORECASE)
 HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-# Part of a host's text that the article's container must hold.
-MAIN_SHARE = 0.8
+# Different pages that must share a text before it counts as part of their template.
+LEAST_PAGES = 4
 
 
 @dataclass(slots=True)
@@ -79,14 +81,16 @@ def _mark_furniture(found: list[Container]) -> None:
         one.furniture |= found[one.parent].furniture or by_name or by_header
 
 
-def read_blocks(page: str | None) -> Iterator[tuple[str, str, bool]]:
-    """(container path, block text, in page furniture) for each text block of a page, in order.
+def read_blocks(page: str | None) -> Iterator[tuple[int, str, str, bool]]:
+    """(container, its path, block text, in page furniture) for each text block of a page, in order.
 
-    A container also yields an empty block where it starts.
+    A container also yields an empty block where it starts. Paths leave out
+    numbers, which often count articles; a container with a number in its name
+    yields a second empty block under the full name.
     """
     found = [Container("", "", 0)]
     path = [0]
-    blocks: list[tuple[int, str]] = []
+    blocks: list[tuple[int, str, str]] = []
     parts: list[str] = []
     at = 0
 
@@ -94,7 +98,7 @@ def read_blocks(page: str | None) -> Iterator[tuple[str, str, bool]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append((path[-1], text))
+            blocks.append((path[-1], found[path[-1]].path, text))
             found[path[-1]].chars += len(text)
 
     page = page or ""
@@ -125,69 +129,80 @@ def read_blocks(page: str | None) -> Iterator[tuple[str, str, bool]]:
             one.named = name == "form" or bool(NOTICE.search(labels))
             one.header = name == "header" or bool(HEADER.search(labels))
         path.append(len(found))
-        blocks.append((len(found), ""))
+        blocks.append((len(found), one.path, ""))
+        if mark != labels:
+            blocks.append((len(found), f"{above.path}/{name}.{labels}", ""))
         found.append(one)
     parts.append(page[at:])
     end_block()
     _mark_furniture(found)
-    for k, text in blocks:
-        yield found[k].path, text, found[k].furniture
+    for k, place, text in blocks:
+        yield k, place, text, found[k].furniture
 
 
-def _containers(pages: DataFrame, host, page: str) -> DataFrame:
-    """(host, path, vector, pages, chars): for each container, its occurrence vector's hash and its text."""
+def _token(path: str, text: str) -> int:
+    """A signed hash that names a block of text, or a container by an empty text."""
+    return xxhash.xxh64_intdigest(f"{path}\n{text}".encode()) - (1 << 63)
+
+
+def _tokens(pages: DataFrame, host, page: str) -> DataFrame:
+    """(host, token, is_text, left, right, seen): each token's occurrence vector as two sums of hashes.
+
+    ``seen`` has a bit for each page with the token, so equal pages set the same
+    one, and its bits never outnumber the different pages.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict = defaultdict(lambda: [0, 0, 0])
             for site, content in zip(*batch.columns, strict=True):
-                times, chars = defaultdict(int), defaultdict(int)
-                content = content.as_py()
-                for path, text, outside in read_blocks(content):
-                    if not outside:
-                        times[path] += not text
-                        while path:
-                            chars[path] += len(text)
-                            path = path.rpartition("/")[0]
+                site, content = site.as_py(), content.as_py()
+                times = Counter((_token(path, text), text != "") for _, path, text, outside in read_blocks(content) if not outside)
                 name = xxhash.xxh64_intdigest((content or "").encode())
-                for path, n in times.items():
-                    entry = found[site.as_py(), path]
-                    entry[0] ^= xxhash.xxh64_intdigest(f"{name} {n}".encode())
-                    entry[1] += 1
-                    entry[2] += chars[path]
-            rows = [(h, p, v - (1 << 63), n, c) for (h, p), (v, n, c) in found.items()]
-            names = ("host", "path", "vector", "pages", "chars")
-            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=list(names))
-
-    schema = "host string, path string, vector bigint, pages bigint, chars bigint"
+                for token, n in times.items():
+                    entry = found[site, *token]
+                    part = xxhash.xxh64_intdigest(f"{name} {n}".encode())
+                    entry[0] += part >> 32
+                    entry[1] += part & 0xFFFFFFFF
+                    entry[2] |= 1 << name % 63
+            rows = [(*key, *entry) for key, entry in found.items()]
+            kinds = (pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64())
+            columns = list(zip(*rows, strict=True)) or [[]] * 6
+            names = ["host", "token", "is_text", "left", "right", "seen"]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+    schema = "host string, token bigint, is_text boolean, left bigint, right bigint, seen bigint"
     local = pages.select(host, F.col(page)).mapInArrow(count, schema)
-    return local.groupBy("host", "path").agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"), F.sum("chars").alias("chars"))
+    sums = [F.sum("left").alias("left"), F.sum("right").alias("right"), F.bit_or("seen").alias("seen")]
+    return local.groupBy("host", "token", "is_text").agg(*sums)
 
 
-def article_paths(containers: DataFrame) -> DataFrame:
-    """(host, article): the innermost container of each host's template that holds most of its text."""
-    totals = containers.groupBy("host").agg(F.max("pages").alias("all_pages"), F.max("chars").alias("all_chars"))
-    template = containers.join(totals, "host").where(
-        (F.col("pages") * 2 >= F.col("all_pages")) & (F.col("chars") >= MAIN_SHARE * F.col("all_chars"))
-    )
-    depth = F.size(F.split("path", "/"))
-    classes = template.groupBy("host", "vector").agg(F.max(F.struct(depth.alias("depth"), "path")).alias("inner"))
-    return classes.groupBy("host").agg(F.max("inner")["path"].alias("article"))
+def template_texts(tokens: DataFrame) -> DataFrame:
+    """(host, template): the text tokens that belong to each host's template.
+
+    They occur in the same pages, and as often in each, as one of its containers.
+    """
+    common = tokens.where(F.bit_count("seen") >= LEAST_PAGES)
+    texts = F.collect_list(F.when(F.col("is_text"), F.col("token")))
+    classes = common.groupBy("host", "left", "right").agg(F.bool_or(~F.col("is_text")).alias("tagged"), texts.alias("texts"))
+    return classes.where(F.col("tagged") & (F.size("texts") > 0)).groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template"))
 
 
-def main_text(page: str | None, article: str | None) -> str:
-    """The text blocks inside the article's container, or all outside page furniture if the page lacks it."""
-    blocks = [(path, text) for path, text, outside in read_blocks(page) if text and not outside]
-    inside = [text for path, text in blocks if article and f"{path}/".startswith(f"{article}/")]
-    return "\n\n".join(inside or [text for _, text in blocks])
+def main_text(page: str | None, template: Collection[int] = ()) -> str:
+    """The text blocks of a page without its furniture and the containers that its template fills.
+
+    A repeated sentence beside text of the page's own stays, as does everything
+    in a page that has no text of its own.
+    """
+    blocks = [(k, path, text) for k, path, text, outside in read_blocks(page) if text and not outside]
+    slots = {k for k, path, text in blocks if _token(path, text) not in template} if template else set()
+    return "\n\n".join(text for k, _, text in blocks if not slots or k in slots)
 
 
 @F.arrow_udf(StringType())
 def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for pages, articles in batches:
-        yield pa.array([main_text(p.as_py(), a.as_py()) for p, a in zip(pages, articles, strict=True)], pa.string())
+    for pages, templates in batches:
+        yield pa.array([main_text(p.as_py(), frozenset(t.as_py() or ())) for p, t in zip(pages, templates, strict=True)], pa.string())
 
 
 def extract_articles(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
@@ -200,6 +215,6 @@ def extract_articles(pages: DataFrame, url: str = "url", page: str = "html") ->
     """
     host = F.coalesce(F.regexp_extract(F.lower(url), "^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     # As a written table, the templates are broadcast when small; otherwise the pages of a large host are split over tasks.
-    templates = Scratch(pages.sparkSession).write(article_paths(_containers(pages, host.alias("host"), page)), "host-templates")
+    templates = Scratch(pages.sparkSession).write(template_texts(_tokens(pages, host.alias("host"), page)), "host-templates")
     rows = pages.select(F.struct(*[c for c in pages.columns if c not in ("text", page)]).alias("row"), F.col(page).alias("page"), host.alias("host"))
-    return rows.join(templates, "host", "left").select("row.*", _extract("page", "article").alias("text"))
+    return rows.join(templates, "host", "left").select("row.*", _extract("page", "template").alias("text"))

@@ -220,6 +220,19 @@ def test_main_text_of_pages(spark):
     assert (got[7], got[8], got[9]) == ("", "", "plain text a < b")
 
 
+def test_template_texts_go_and_slots_stay(spark):
+    # Made-up pages of one host, whose address "print" repeats one page.
+    def page(k):
+        box = "<div class='c7'><p>Written by our staff.</p></div>" if k % 2 else ""
+        return f"<body><article><h1>Title {k}</h1><p>Lead {k}</p><div class='body'><p>{prose(90, k)}</p></div>{box}<div class='c8'>All views are ours.</div></article></body>"
+
+    rows = [(k, "https://a.example/x", page(k)) for k in range(16)] + [(20 + k, "https://print.example", page(1)) for k in range(6)]
+    got = {r.id: r.text for r in web_text.extract_articles(spark.createDataFrame(rows, "id int, url string, html string")).collect()}
+    for k in range(16):
+        assert got[k] == f"Title {k}\n\nLead {k}\n\n{prose(90, k)}"
+    assert all(got[20 + k] == f"Title 1\n\nLead 1\n\n{prose(90, 1)}\n\nWritten by our staff.\n\nAll views are ours." for k in range(6))
+
+
 @pytest.mark.parametrize(
     "around",
     [
@@ -232,7 +245,7 @@ def test_main_text_of_pages(spark):
 def test_names_do_not_hide_the_article(around):
     # A made-up page.
     page = around.format(f"<header class='entry-header'><h1>Title</h1></header><p>{prose(40, 1)}</p>")
-    assert web_text.main_text(page, None) == f"Title\n\n{prose(40, 1)}"
+    assert web_text.main_text(page) == f"Title\n\n{prose(40, 1)}"
 
 
 def test_shards_are_even_and_keep_groups(spark, none):
