@@ -220,6 +220,13 @@ def test_main_text_of_pages(spark):
     assert (got[7], got[8], got[9]) == ("", "", "plain text a < b")
 
 
+def test_short_parts_beside_a_large_body_stay(spark):
+    # Made-up pages of one host.
+    rows = [(k, "https://a.example/x", f"<article><h1>Title {k}</h1><p>Lead {k}</p><div class='body'><p>{prose(90, k)}</p></div></article>") for k in range(3)]
+    got = {r.id: r.text for r in web_text.extract_articles(spark.createDataFrame(rows, "id int, url string, html string")).collect()}
+    assert got == {k: f"Title {k}\n\nLead {k}\n\n{prose(90, k)}" for k in range(3)}
+
+
 def test_template_texts_go_and_slots_stay(spark):
     # Made-up pages of one host, whose address "print" repeats one page.
     def page(k):
