@@ -280,6 +280,14 @@ def test_passages_shared_by_documents(spark, none):
     assert passages.repeated_passages(none).collect() == []
 
 
+def test_exact_repeats_have_their_true_ends(spark):
+    words = [w.strip(".,") for w in prose(56, 78).split()]
+    lines = "\n".join(" ".join(words[a:b]) for a, b in [(0, 20), (20, 28), (28, 36), (36, 56)])
+    rows = [(k, f"{prose(50 + k, k + 300)} own{k}\n{lines}\nown{k} {prose(40, k + 400)}") for k in range(3)]
+    got = {(r.doc_id, r.first_word, r.n_words, r.removed) for r in passages.repeated_passages(spark.createDataFrame(rows, DOC)).collect()}
+    assert got == {(k, 51 + k, 56, k > 0) for k in range(3)}
+
+
 def test_components_of_long_chains(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, 101), (101, 100), (5, 5), (None, 3)] + [(200, k) for k in range(201, 260)]
     got = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b", Scratch(spark)).collect()
