@@ -288,6 +288,13 @@ def test_exact_repeats_have_their_true_ends(spark):
     assert got == {(k, 51 + k, 56, k > 0) for k in range(3)}
 
 
+def test_some_document_keeps_each_passage(spark):
+    one, two = prose(40, 501), prose(40, 502)
+    rows = [(1, f"{one} own1"), (5, f"{one} {two}"), (9, f"own9 {two}")]
+    got = {(r.doc_id, r.first_word, r.end_word, r.first_doc, r.removed) for r in passages.repeated_passages(spark.createDataFrame(rows, DOC)).collect()}
+    assert got == {(1, 0, 40, 1, False), (5, 0, 40, 1, True), (5, 40, 80, 5, False), (9, 1, 41, 5, True)}
+
+
 def test_components_of_long_chains(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, 101), (101, 100), (5, 5), (None, 3)] + [(200, k) for k in range(201, 260)]
     got = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b", Scratch(spark)).collect()
