@@ -7,7 +7,8 @@ of a given length is indexed with the largest window that must lie wholly
 inside it wherever it stands in a text, so an unchanged notice always meets its
 template in every band, and a changed one does so through the windows that are
 still whole or nearly so. The templates retrieved are then verified: at least
-``LEAST_CONTAINED`` of their shingles must occur in the document.
+``LEAST_CONTAINED`` of their shingles must occur in the document, among them one
+around each version and licence name that tells a template from its siblings.
 
 All of this happens within a row, so nothing is shuffled. Templates are a
 Python dictionary, part of the plan, searched in blocks of ``BLOCK``.
@@ -31,6 +32,9 @@ WINDOWS = {1: 1, 8: 4}
 # One permutation for each band: hashes are compared after flipping these bits.
 BANDS = (0x0000000000000000, 0x5A5A5A5A5A5A5A5A, 0x3C3C3C3C3C3C3C3C, 0x6996699669966996)
 
+# Names and versions that must occur unchanged.
+IDENTITY = re.compile(r"\bgnu (?:lesser |affero )?general public\b|\b(?:version|v|by|sa|nc|nd) \d+(?: \d+)?\b")
+
 # Wording of common notices, as their authors publish it.
 TEMPLATES = {
     "all-rights-reserved": "All rights reserved.",
@@ -45,6 +49,25 @@ TEMPLATES = {
     "mit": "Released under the MIT License.",
     "mit-permission": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction',
     "bsd-redistribution": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "mit-licensed": "Licensed under the MIT License.",
+    "mit-project": "This project is licensed under the MIT License.",
+    "apache-2.0-released": "Released under the Apache License, Version 2.0.",
+    "gpl-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "gpl-2.0-header": "GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+    "gpl-3.0-header": "GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "lgpl-2.1": "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+    "lgpl-3.0": "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "agpl-3.0": "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "cc-by-3.0": "Licensed under CC BY 3.0.",
+    "cc-by-sa-3.0": "Licensed under CC BY-SA 3.0.",
+    "cc-by-nc-sa-4.0": "Licensed under CC BY-NC-SA 4.0.",
+    "cc-by-nd-4.0": "Licensed under CC BY-ND 4.0.",
+    "cc-by-4.0-name": "licensed under a Creative Commons Attribution 4.0 International License",
+    "cc-by-sa-4.0-name": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "epl-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
 
@@ -82,12 +105,17 @@ def _index(spark, templates: dict[str, str]) -> list[dict]:
     """Each template with its shingle size, window size, shingle hashes and band values."""
     index, columns = [], []
     for name, wording in templates.items():
-        n_words = len([w for w in re.split(r"[\W_]+", wording) if w])
+        words = [w for w in re.split(r"[\W_]+", wording.lower()) if w]
+        n_words = len(words)
         shingle = min(SHINGLE, n_words)
         window = _window_size(n_words - shingle + 1)
         hashes = shingle_hashes(notice_words(F.lit(wording)), shingle)
         columns.append(_hashes_and_bands(hashes, window))
-        index.append({"name": name, "shingle": shingle, "window": window})
+        spans = [m.span() for m in IDENTITY.finditer(" ".join(words))]
+        places = [(" ".join(words)[:a].count(" "), " ".join(words)[:b].count(" ") + 1) for a, b in spans]
+        # For each name or version, the shingles that hold all of it.
+        identity = [range(max(0, b - shingle), min(a, n_words - shingle) + 1) for a, b in places]
+        index.append({"name": name, "shingle": shingle, "window": window, "identity": identity})
     # One row computed by Spark, so that templates and documents are hashed alike.
     row = spark.range(0, 1, 1, 1).select(*[c.alias(str(k)) for k, c in enumerate(columns)]).first()
     return [t | found.asDict() for t, found in zip(index, row, strict=True)]
@@ -110,7 +138,8 @@ def _matches(text: Column, index: list[dict]) -> Column:
                     (F.array_position(hashes, F.get(shared, F.lit(0))) - 1).alias("first_word"),
                 )
                 met = F.arrays_overlap(retrieved, constant_array(sorted(set(t["bands"])), "bigint"))
-                return F.when(met & (part >= LEAST_CONTAINED), found)
+                same = [F.arrays_overlap(shared, constant_array([t["hashes"][k] for k in places], "bigint")) for places in t["identity"]]
+                return F.when(reduce(Column.__and__, same, met & (part >= LEAST_CONTAINED)), found)
 
             sizes = {t["window"] for t in own}
             bands = F.concat(*[window_minima(hashes, size, WINDOWS[size]) for size in sorted(sizes)])

@@ -188,6 +188,13 @@ def test_licenses_in_text(spark, none):
     assert licenses.find_licenses(none).collect() == []
 
 
+def test_licenses_are_told_apart_by_name_and_version(spark):
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3 of the License"
+    rows = [(1, "This work is licensed under the GNU General Public License, version 2."), (2, "Licensed under the MIT License"), (3, header.format("Lesser "))]
+    got = {(r.doc_id, r.license) for r in licenses.find_licenses(spark.createDataFrame(rows, DOC)).collect()}
+    assert got == {(1, "gpl-2.0"), (2, "mit-licensed"), (3, "lgpl-3.0")}
+
+
 def test_preference_pairs(spark):
     # Made-up conversations.
     ask, good, bad = ("user", "Hi <|end|>"), ("assistant", "Hello"), ("assistant", None)
