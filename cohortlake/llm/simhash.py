@@ -81,7 +81,8 @@ def close_fingerprints(prints: DataFrame, column: str, max_distance: int, segmen
     probes = probes.select("a", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
     same = (probes.segment == table.segment) & (probes.value == table.value)
-    return probes.join(table, same & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    # The table's size is estimated before the probes are expanded, so without the hint they could be broadcast.
+    return probes.join(table.hint("merge"), same & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def near_duplicates(
