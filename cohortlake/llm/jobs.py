@@ -7,12 +7,15 @@ to ids, counts and digests that are cheap to store and compare between runs.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm import decontaminate, licenses, line_dedup, packing, passages, quality, sharding, simhash, web_text
+from cohortlake.llm import decontaminate, licenses, line_dedup, packing, passages, prefix_trie, quality, sharding, simhash, token_alignment, vectors, web_text
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -95,3 +98,49 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage that several documents share, in each of them."""
     return passages.repeated_passages(read(spark, root, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """How many near-duplicates each vector has, its component, and whether it is the one to keep."""
+    found = vectors.near_duplicate_vectors(read(spark, root, "embeddings"), similarity=0.95)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def joined_digests(parts: DataFrame, key: str, order: str, text: str) -> DataFrame:
+    """(``key``, digest): the SHA-256 of each key's texts, joined by commas in their order, read one after another."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, state = None, hashlib.sha256()
+        for batch in batches:
+            for own, part in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if own != last and last is not None:
+                    yield pa.record_batch({key: pa.array([last], batch.column(0).type), "digest": [state.hexdigest()]})
+                    state = hashlib.sha256()
+                elif last is not None:
+                    state.update(b",")
+                state.update(part.as_py().encode())
+                last, kind = own, batch.column(0).type
+        if last is not None:
+            yield pa.record_batch({key: pa.array([last], kind), "digest": [state.hexdigest()]})
+
+    ordered = parts.repartition(key).sortWithinPartitions(key, order).select(key, text)
+    return ordered.mapInArrow(digest, f"{key} {parts.schema[key].dataType.simpleString()}, digest string")
+
+
+def conversation_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every opening that conversations share or hold alone, with a digest of the conversations that end there."""
+    trie = prefix_trie.prefix_trie(turns, more=conversations)
+    parts = trie.shared_ends.select("shared", F.get("ends", F.lit(0)).alias("first"), F.array_join("ends", ",").alias("ids"))
+    shared = joined_digests(parts, "shared", "first", "ids")
+    own = F.sha2(F.array_join(F.coalesce("ends", F.array().cast("array<string>")), ","), 256)
+    columns = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+    return trie.nodes.join(shared, "shared", "left").select(*columns, F.coalesce("digest", own).alias("ends_sha256"))
+
+
+def token_links(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokeniser lie over each other in each document."""
+    files = [os.path.join(folder or os.environ["TOKENIZER_DIR"], f) for f in (token_alignment.BYTE_LEVEL_FILE, token_alignment.PIECE_FILE)]
+    aligned = token_alignment.align_tokens(read(spark, root, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
