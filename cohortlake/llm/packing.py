@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_BYTES = 4
 # Punctuation that always ends a run of letters or digits and starts a token of its own.
 CLOSERS = b'.,!?;:%$#&*|()"-'
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+# How many texts have their new words tokenised together.
+TEXTS_A_STEP = 500
 # Groups merged into one at each level of the tree, and the fill from which a bin counts as full.
 FANOUT = 8
 FULL = 0.99
@@ -69,11 +72,11 @@ class WordTokenizer:
             if len(stops) == len(plain):
                 starts = np.append(0, stops[:-1])
                 self._words.update((w, ids[a:b].tobytes()) for w, a, b in zip(plain, starts, stops, strict=True))
-        for w in words:
-            if w not in self._words:
-                self._words[w] = self._ids(w.decode()).tobytes()
+        rest = [w for w in words if w not in self._words]
+        for w, found in zip(rest, self._tokenizer.encode_batch([w.decode() for w in rest], add_special_tokens=False), strict=True):
+            self._words[w] = np.array(found.ids, dtype="<u4").tobytes()
 
-    def _learn(self, chunks: set[bytes]) -> None:
+    def _learn(self, chunks: Iterable[bytes]) -> None:
         parts = {}
         for chunk in chunks:
             word = chunk.rstrip(CLOSERS)
@@ -87,22 +90,24 @@ class WordTokenizer:
             self._words = {}
             new = {p for pair in parts.values() for p in pair if p}
         self._learn_words(sorted(new))
-        if len(self._chunks) + len(chunks) > CACHED_WORDS:
-            self._chunks = {}
         for chunk, (word, rest) in parts.items():
             self._chunks[chunk] = self._words[word] + (self._words[rest] if rest else b"")
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of one UTF-8 text."""
-        words = text.split()
-        try:
-            return b"".join([self._chunks[w] for w in words])
-        except KeyError:
-            distinct = set(words)
-            self._learn({w for w in distinct if w not in self._chunks})
-            if any(w not in self._chunks for w in distinct):  # the cache was emptied meanwhile
-                self._learn(distinct)
-            return b"".join([self._chunks[w] for w in words])
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of UTF-8 texts, whose new words are tokenised together."""
+        words = [text.split() for text in texts]
+        new = {w for found in words for w in found if w not in self._chunks}
+        if len(self._chunks) + len(new) > CACHED_WORDS:
+            self._chunks = {}
+            new = {w for found in words for w in found}
+        self._learn(new)
+        return [b"".join([self._chunks[w] for w in found]) for found in words]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokeniser for each worker process, so that tasks share the words it has learnt."""
+    return WordTokenizer(path)
 
 
 class Bins:
@@ -132,14 +137,16 @@ def _pieces(docs: DataFrame, id_col: str, text: str, tokenizer: str, end_token:
     step = capacity * TOKEN_BYTES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         bins = Bins(capacity)
         first = TaskContext.get().partitionId() << BIN_BITS
         for batch in batches:
             pieces = []
-            for row, content in enumerate(batch.column(1)):
-                ids = encoder.encode(content.as_py() or b"") + stop
-                pieces += [(row, n, ids[a : a + step]) for n, a in enumerate(range(0, len(ids), step))]
+            for start in range(0, len(batch), TEXTS_A_STEP):
+                texts = [content or b"" for content in batch.column(1).slice(start, TEXTS_A_STEP).to_pylist()]
+                for row, found in enumerate(encoder.encode(texts), start):
+                    ids = found + stop
+                    pieces += [(row, n, ids[a : a + step]) for n, a in enumerate(range(0, len(ids), step))]
             pieces.sort(key=lambda p: -len(p[2]))
             lengths = [len(p[2]) // TOKEN_BYTES for p in pieces]
             places = [bins.place(n) for n in lengths]

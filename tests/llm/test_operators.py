@@ -151,7 +151,7 @@ def test_word_tokenizer_equals_the_whole_text(text):
     from tokenizers import Tokenizer
 
     want = Tokenizer.from_file(tokenizer_file()).encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(packing.WordTokenizer(tokenizer_file()).encode(text.encode()), "<u4").tolist() == want
+    assert np.frombuffer(packing.WordTokenizer(tokenizer_file()).encode([text.encode()])[0], "<u4").tolist() == want
 
 
 def test_quality_statistics_and_verdict(spark, docs, none):
