@@ -7,13 +7,16 @@ Release-scoped jobs build for ``release`` when given, else for the release that
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions import null_if_token
 from cohortlake.operators.closure import transitive_closure
 from cohortlake.operators.numbering import materialize
-from cohortlake.plans import publish, quality, validation, views
+from cohortlake.operators.visit_sets import count_pairs, visit_sets
+from cohortlake.plans import dictionary, disclosure, history, participation, publish, quality, quarantine, search, validation, views
 from cohortlake.plans.catalogue import TABLE_NAMES, Catalogue
 from cohortlake.session import remove_own_folder, scratch_path
 from cohortlake.sources import delimited, raw
@@ -362,6 +365,34 @@ def catalogue_restart(
     return catalogue_build(spark, root, pinned, target)
 
 
+def catalogue_quarantine(
+    spark: SparkSession, root: str, pinned: str | None = None, target: str | None = None, aside: str | None = None
+) -> DataFrame:
+    """Publishes the fault-free part of a release; returns (entity, key, cause) of every row set aside.
+
+    The rest is validated again and published under ``target`` as one version.
+    The rows set aside are stored in the folder ``aside``, one table each, with
+    the release's full violation report in ``violations``; they are never
+    published. Both folders default to new ones under the shared checkpoint folder.
+    """
+    release = raw.select_release(spark, root, pinned)
+    cat = Catalogue(spark, root, release)
+    aside = aside or scratch_path(spark, "set-aside")
+    try:
+        tables = cat.tables()
+        settled = quarantine.settle_tables(tables, cat.scratch)
+        stored = publish.stage_tables(quarantine.rows_aside(settled), aside)
+        validation.validation_report(tables).write.parquet(f"{aside}/violations")
+        publish.publish_catalogue(spark, quarantine.sound_part(settled), target or scratch_path(spark, "catalogue"), release, "raise")
+    finally:
+        cat.discard_intermediate()
+    keys = [
+        rows.select(F.lit(name).alias("entity"), F.col(rows.columns[0]).cast("string").alias("key"), F.col(quarantine.CAUSE).alias("cause"))
+        for name, rows in stored.items()
+    ]
+    return reduce(DataFrame.unionByName, keys)
+
+
 def catalogue_debug_run(
     spark: SparkSession, root: str, pinned: str | None = None, report_path: str | None = None
 ) -> DataFrame:
@@ -492,3 +523,92 @@ def variables_by_assessment(spark: SparkSession, root: str, release: str | None
     """Measurement links, distinct variables and visit types per assessment round."""
     cat = _catalogue(spark, root, release)
     return views.variables_by_assessment(cat.whatwhen_raw, cat.variant)
+
+
+# ---------------------------------------------------------- across releases
+
+
+def variable_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every variable over all releases, with the releases in which it was valid."""
+    return history.variable_history(raw.normalize_tokens(raw.read_all(spark, root, "cat_variable"), "cat_variable"))
+
+
+def release_id_map(spark: SparkSession, root: str, new: str | None = None, old: str | None = None) -> DataFrame:
+    """Private: each section, subsection and participant number of release ``old`` with its number in ``new``.
+
+    ``new`` defaults to the chosen release and ``old`` to the one before it by
+    name; without one there are no rows. Participants are matched by code, which
+    is neither returned nor published.
+    """
+    new = new if new is not None else raw.select_release(spark, root)
+    old = old if old is not None else raw.previous_release(spark, root, new)
+    if old is None:
+        return spark.createDataFrame([], "entity string, old_id bigint, new_id bigint")
+    before, after = _catalogue(spark, root, old), _catalogue(spark, root, new)
+    found = history.map_numbers(before.section, after.section, "section", "id", "name")
+    found = found.unionByName(history.map_numbers(before.sub_section, after.sub_section, "sub_section", "id", "name"))
+    return found.unionByName(history.map_numbers(before.participants, after.participants, "who", "ll_nr", "PARTICIPANT_ID"))
+
+
+# ------------------------------------------------------------ participation
+
+
+def _visit_sets(cat: Catalogue, *by: str) -> DataFrame:
+    return visit_sets(cat.raw("cat_whowhen", ["PARTICIPANT_ID", "VARIANT_ID"]), cat.raw("cat_who", ["PARTICIPANT_ID", *by]), by)
+
+
+def variable_participants(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Participants who came to any visit at which a variable was measured, per variable."""
+    cat = _catalogue(spark, root, release)
+    return participation.variable_participants(cat.variable_visits, _visit_sets(cat))
+
+
+def complete_participants(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Per variable made up of subvariables, the participants who have all, or some, of its parts."""
+    cat = _catalogue(spark, root, release)
+    return participation.complete_participants(cat.variable_visits, _visit_sets(cat))
+
+
+def visit_overlap(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Participants who came to both of any two visit types."""
+    return count_pairs(_visit_sets(_catalogue(spark, root, release)))
+
+
+def participation_flow(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Participants who joined, continued, returned, paused or dropped out at each assessment round."""
+    cat = _catalogue(spark, root, release)
+    return participation.participation_flow(_visit_sets(cat), cat.variant)
+
+
+def subsection_reach(spark: SparkSession, root: str, release: str | None = None, sketches: str | None = None) -> DataFrame:
+    """About how many participants came to any visit that measures a subsection.
+
+    The summaries of all visit types are stored in the folder ``sketches``
+    (default: a new folder under the shared checkpoint folder) and answer the
+    question alone. An existing folder is used as it is.
+    """
+    cat = _catalogue(spark, root, release)
+    path = sketches or scratch_path(spark, "visit-sketches")
+    if not publish.exists(spark, f"{path}/_SUCCESS"):
+        participation.visit_sketches(cat.counted_links).write.parquet(path)
+    return participation.subsection_reach(cat.sub_section, cat.subsection_variable, cat.variable_visits, spark.read.parquet(path))
+
+
+def safe_visit_counts(spark: SparkSession, root: str, release: str | None = None, minimum: int = 10) -> DataFrame:
+    """Participants per visit type, gender and age band, with counts below ``minimum`` protected."""
+    sets = _visit_sets(_catalogue(spark, root, release), "GENDER", "AGE_GROUP_AT1A")
+    return disclosure.safe_visit_counts(sets, minimum)
+
+
+# ------------------------------------------------------- search and dictionary
+
+
+def search_index(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Which words occur in each subsection membership, its variable, visit types and answer options."""
+    cat = _catalogue(spark, root, release)
+    return search.search_index(cat.sub_section, cat.subsection_variable, cat.variable, cat.variant, cat.variable_enum)
+
+
+def data_dictionary(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """The declared schema of the twelve tables, with the nulls and distinct values of each column."""
+    return dictionary.data_dictionary(_catalogue(spark, root, release).tables())

@@ -376,6 +376,14 @@ class Catalogue:
     def variable(self) -> DataFrame:
         return self.variable_rows.select(*VARIABLE_COLUMNS)
 
+    @cached_property
+    def variable_visits(self) -> DataFrame:
+        """(id, variants, subvariable_of) of every variable row, without numbering subsections."""
+        variables = self.raw("cat_variable", ["VARIABLE_ID", "SUBVARIABLE_OF"])
+        lists = distinct_id_lists(self.whatwhen_raw, "VARIABLE_ID", "VARIANT_ID", "variants")
+        rows = variables.join(lists, "VARIABLE_ID", "left")
+        return rows.select(F.col("VARIABLE_ID").alias("id"), "variants", F.col("SUBVARIABLE_OF").alias("subvariable_of"))
+
     # participants -------------------------------------------------------
     @cached_property
     def participants(self) -> DataFrame:

@@ -57,6 +57,11 @@ def _path(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     fs, final = _fs(spark, path)
     tmp = _path(spark, f"{path}.{uuid.uuid4().hex}.tmp")

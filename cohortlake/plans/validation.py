@@ -12,12 +12,13 @@ ones, so a table with many checked columns is still a single scan.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions import is_bool_text, is_int32_text
-from cohortlake.plans.schema import ENTITIES, MULTI_REFERENCES
+from cohortlake.plans.schema import ENTITIES, MULTI_REFERENCES, Entity
 
 VIOLATION_COLUMNS = ("entity", "attribute", "rule", "key", "value")
 VIOLATION_SCHEMA = "entity string, attribute string, rule string, key string, value string"
@@ -67,20 +68,30 @@ def _union(parts: list[DataFrame], fallback: DataFrame) -> DataFrame:
     return out
 
 
+def _misfit(entity: Entity) -> list[tuple[str, Column, Column]]:
+    """(attribute, failed, value) for each column of a checked type."""
+    found = []
+    for type_name, fits in (("int", is_int32_text), ("bool", is_bool_text)):
+        for col in entity.of_type(type_name):
+            text = _text(col)
+            found.append((col, text.isNotNull() & ~fits(text), text))
+    return found
+
+
+def declared_fault(name: str) -> Column:
+    """Whether a row of a table holds a value that does not fit its type, or a null where one is required."""
+    entity = ENTITIES[name]
+    failed = [failed for _, failed, _ in _misfit(entity)] + [F.col(c).isNull() for c in entity.required]
+    return reduce(Column.__or__, failed, F.lit(False))
+
+
 def conform_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Values that do not fit their declared type: ints outside 32 bits or not plain digits, non-bool flags."""
     parts = []
     for name, entity in ENTITIES.items():
-        df = tables[name]
-        candidates = []
-        for col in entity.of_type("int"):
-            text = _text(col)
-            candidates.append((col, text.isNotNull() & ~is_int32_text(text), text))
-        for col in entity.of_type("bool"):
-            text = _text(col)
-            candidates.append((col, text.isNotNull() & ~is_bool_text(text), text))
+        candidates = _misfit(entity)
         if candidates:
-            parts.append(_per_row(df, name, "type", candidates))
+            parts.append(_per_row(tables[name], name, "type", candidates))
     return _union(parts, next(iter(tables.values())))
 
 
