@@ -58,7 +58,7 @@ class WordTokenizer:
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size() + 1, dtype=bool)
         self._ends_word[ends] = True
         self._chunks: dict[bytes, bytes] = {}
-        self._words: dict[bytes, bytes] = {}
+        self._words: dict[bytes, bytes] = {b"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
@@ -77,31 +77,30 @@ class WordTokenizer:
             self._words[w] = np.array(found.ids, dtype="<u4").tobytes()
 
     def _learn(self, chunks: Iterable[bytes]) -> None:
-        parts = {}
+        parts = []
         for chunk in chunks:
             word = chunk.rstrip(CLOSERS)
             # Splitting is safe after an ASCII letter or digit; anything else, and special tokens, stay whole.
-            if word and word[-1:].isalnum() and b"<|" not in chunk:
-                parts[chunk] = (word.lower(), chunk[len(word) :])
+            if word[-1:].isalnum() and b"<|" not in chunk:
+                parts.append((chunk, word.lower(), chunk[len(word) :]))
             else:
-                parts[chunk] = (chunk, b"")
-        new = {p for pair in parts.values() for p in pair if p and p not in self._words}
-        if len(self._words) + len(new) > CACHED_WORDS:
-            self._words = {}
-            new = {p for pair in parts.values() for p in pair if p}
-        self._learn_words(sorted(new))
-        for chunk, (word, rest) in parts.items():
-            self._chunks[chunk] = self._words[word] + (self._words[rest] if rest else b"")
+                parts.append((chunk, chunk, b""))
+        wanted = {word for _, word, _ in parts} | {rest for _, _, rest in parts}
+        if len(self._words) + len(wanted) > CACHED_WORDS:
+            self._words = {b"": b""}
+        self._learn_words(sorted(wanted - self._words.keys()))
+        known = self._words
+        self._chunks.update({chunk: known[word] + known[rest] for chunk, word, rest in parts})
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of UTF-8 texts, whose new words are tokenised together."""
         words = [text.split() for text in texts]
-        new = {w for found in words for w in found if w not in self._chunks}
+        distinct = set().union(*words)
+        new = distinct - self._chunks.keys()
         if len(self._chunks) + len(new) > CACHED_WORDS:
-            self._chunks = {}
-            new = {w for found in words for w in found}
+            self._chunks, new = {}, distinct
         self._learn(new)
-        return [b"".join([self._chunks[w] for w in found]) for found in words]
+        return [b"".join(map(self._chunks.__getitem__, found)) for found in words]
 
 
 @lru_cache(maxsize=1)
