@@ -1,6 +1,7 @@
 """Command line for the nightly job and single jobs.
 
     python -m cohortlake build --root /data/catalogue --target /data/published
+    python -m cohortlake build --files --root /data/incoming --release 2024-10-01 --target /data/published
     python -m cohortlake debug --root /data/catalogue --report /data/violations
     python -m cohortlake job count_by_variant --root /data/catalogue --out /data/counts
 
@@ -21,7 +22,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from cohortlake import jobs
-from cohortlake.plans.publish import PublishRefused
+from cohortlake.plans import publish
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -31,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--root", required=True)
     build.add_argument("--target", required=True)
     build.add_argument("--release")
+    build.add_argument("--files", action="store_true", help="the root holds one comma-separated file for each raw table")
     debug = sub.add_parser("debug", help="build and validate one release; publish nothing")
     debug.add_argument("--root", required=True)
     debug.add_argument("--report", required=True)
@@ -44,9 +46,16 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"cohortlake-{args.command}").getOrCreate()
     if args.command == "build":
+        if args.files and not args.release:
+            parser.error("--files needs the name of the release")
         try:
+            if args.files:
+                jobs.csv_catalogue_build(spark, args.root, args.release, args.target, refuse="raise")
+                for name, rows in publish.current_manifest(spark, args.target)["tables"].items():
+                    print(f"{name}\t{rows}")
+                return 0
             result = jobs.catalogue_build(spark, args.root, args.release, args.target, refuse="raise")
-        except PublishRefused as refused:
+        except publish.PublishRefused as refused:
             print(refused, file=sys.stderr)
             return 1
     elif args.command == "debug":

@@ -6,7 +6,6 @@ from cohortlake.functions.text import (
     is_int32_text,
     join_present_ids,
     null_if_token,
-    sorted_text_list,
 )
 
 __all__ = [
@@ -15,5 +14,4 @@ __all__ = [
     "is_int32_text",
     "join_present_ids",
     "null_if_token",
-    "sorted_text_list",
 ]

@@ -46,11 +46,6 @@ def join_present_ids(*cols: Column | str) -> Column:
     return F.concat_ws(",", *[_col(c).cast("string") for c in cols])
 
 
-def sorted_text_list(values: Column | str) -> Column:
-    """Aggregate: distinct values written in decimal, sorted as text, comma-joined."""
-    return F.array_join(F.array_sort(F.collect_set(_col(values).cast("string"))), ",")
-
-
 def is_int32_text(c: Column | str) -> Column:
     """True when the value, written as text, is an optional '-' and digits within 32-bit range.
 

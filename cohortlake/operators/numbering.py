@@ -24,7 +24,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.session import scratch_path
@@ -77,3 +77,20 @@ def dense_number(
     start = F.get(F.lit(offsets).cast("array<bigint>"), part.cast("int"))
     position = F.col(_TAG).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     return frozen.withColumn(out, start + position).drop(_TAG)
+
+
+def number_in_blocks(
+    df: DataFrame, blocks: Sequence[str], row: str, out: str = "id", name: str = "numbered", folder: str | None = None
+) -> DataFrame:
+    """Adds ``out``: 0, 1, 2, ... through all ``blocks`` in ascending order, for rows that are in order already.
+
+    ``row`` counts the rows of a block without gaps, from any start, as
+    ``monotonically_increasing_id`` does for a file block that one task reads.
+    Rows are written once and never sorted or moved: the blocks' row counts,
+    one for each input split, give the number that each block starts with.
+    """
+    frozen = materialize(df, name, folder)
+    sizes = frozen.groupBy(*blocks).agg(F.min(row).alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = F.coalesce(F.sum("__n").over(Window.orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = materialize(sizes.select(*blocks, (before - F.col("__first")).alias("__shift")), f"{name}-starts", folder)
+    return frozen.join(starts, list(blocks)).withColumn(out, F.col(row) + F.col("__shift")).drop("__shift")

@@ -66,8 +66,3 @@ def lookup(
     """
     right = dim.select(F.col(dim_key).alias("__lk"), F.col(dim_value).alias(out))
     return df.join(right, F.col(on) == F.col("__lk"), "left").drop("__lk")
-
-
-def first_value_per_key(df: DataFrame, key: str, value: str, order: str) -> DataFrame:
-    """Per key, the value on the first row in ``order``; one row per key."""
-    return first_by_order(df, [key], value, [order])

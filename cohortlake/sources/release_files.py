@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions import null_if_token
-from cohortlake.operators.numbering import dense_number
+from cohortlake.operators.numbering import number_in_blocks
 from cohortlake.sources import delimited
 from cohortlake.sources.raw import INPUT_TYPES, RAW_TABLES
 
@@ -27,7 +27,8 @@ def read_release_files(spark: SparkSession, folder: str, scratch: str, rejects:
         types = {c: t for c, t in INPUT_TYPES[table].items() if c != "LINE_NO"}
         path = f"{folder.rstrip('/')}/{table}.csv"
         lines = delimited.parse_lines(spark, path, types, multiline=table not in ONE_LINE_ROWS)
-        lines = dense_number(lines, delimited.POSITION, "LINE_NO", table, scratch)
+        *blocks, row = delimited.POSITION
+        lines = number_in_blocks(lines, blocks, row, "LINE_NO", table, scratch)
         bad = lines.where(F.col(delimited.CORRUPT_COLUMN).isNotNull()).select(delimited.FILE_COLUMN, "LINE_NO", delimited.CORRUPT_COLUMN)
         if rejects:
             bad.write.parquet(f"{rejects}/{table}")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from cohortlake import jobs
 from cohortlake.__main__ import main
+from cohortlake.plans import publish
 
 from .conftest import as_bag, clean_release, write_tables
+from .test_release_files import write_files
 
 
 def test_single_job_writes_parquet(spark, data_dir, scratch):
@@ -34,3 +36,14 @@ def test_refused_build_exits_with_its_violations(spark, scratch, capsys):
     root = write_tables(spark, f"{scratch}/raw", clean_release("2024-01-01", extra_variable_id=1 << 40))
     assert main(["build", "--root", root, "--target", f"{scratch}/published"]) == 1
     assert "violations" in capsys.readouterr().err
+
+
+def test_builds_from_files_publish_or_fail(spark, tmp_path, capsys):
+    target = str(tmp_path / "published")
+    (tmp_path / "in").mkdir()
+    folder = write_files(str(tmp_path / "in"))
+    assert main(["build", "--files", "--root", folder, "--release", "r1", "--target", target]) == 0
+    assert "variable\t2" in capsys.readouterr().out
+    write_files(folder, cat_gender="GENDER_ID,LABEL\n1,\n")  # a required name is missing
+    assert main(["build", "--files", "--root", folder, "--release", "r2", "--target", target]) == 1
+    assert publish.current_manifest(spark, target)["release"] == "r1"

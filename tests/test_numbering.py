@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from cohortlake.operators.numbering import dense_number
+from cohortlake.operators.numbering import dense_number, number_in_blocks
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 17])
@@ -31,3 +32,20 @@ def test_nulls_come_first_and_text_sorts_by_code_point(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k int")
     assert dense_number(df, ["k"], "id").count() == 0
+
+
+def test_file_order_is_numbered_without_a_sort(spark, tmp_path):
+    lines = [f"{k},{'x' * (k % 50)}" for k in range(3000)]
+    for part in range(3):
+        (tmp_path / f"part-{part}.csv").write_text("\n".join(lines[part * 1000 : part * 1000 + 1000]) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")  # several blocks a file
+    try:
+        read = spark.read.schema("k long, s string").csv(str(tmp_path))
+        rows = read.select("k", "_metadata.file_path", "_metadata.file_block_start").withColumn("row", F.monotonically_increasing_id())
+        got = number_in_blocks(rows, ["file_path", "file_block_start"], "row", "n")
+        assert sorted((r.k, r.n) for r in got.collect()) == [(k, k) for k in range(3000)]
+        assert got.select("file_path", "file_block_start").distinct().count() > 3
+        assert "rangepartitioning" not in got._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
