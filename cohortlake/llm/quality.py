@@ -1,11 +1,11 @@
 """Quality rules: text statistics, and likeness to trusted documents.
 
-The likeness compares two multinomials over hashed pairs of words: one of trusted
+The likeness compares two multinomials over hashed n-grams: one of trusted
 documents, one of the whole corpus. A document's score is the mean log ratio of
-the two over its pairs, so its length does not matter, and one threshold decides.
-Pairs are taken over word endings: they keep punctuation and letter
-case patterns, which tell prose from tables, symbol noise and shouting in any
-language, and they recur in texts whose words are rare.
+the two over its n-grams, so its length does not matter, and one threshold
+decides. The n-grams are all whole words, all pairs of neighbouring words, and
+the same pairs by their endings. Endings recur even where words are rare, and
+keep the punctuation that tells prose from tables and symbol noise.
 
 Counts cover every document. The ratios are one number for each of
 ``N_BUCKETS`` buckets, so they fit in the plan, and scoring needs no join.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.expressions import SPACE, as_columns, bind, constant_array, space_separated
 
-N_BUCKETS = 1 << 14
+N_BUCKETS = 1 << 16
 # Trusted documents used for the target counts, at most.
 MAX_TRUSTED = 20_000
 # Mean log ratio per n-gram below which a document is rejected.
@@ -32,13 +32,17 @@ MAX_REPEATED_PERCENT = 50
 
 
 def ngram_buckets(words: Column) -> Column:
-    """The buckets of all pairs of neighbouring word endings."""
+    """The buckets of all words, of all pairs of neighbouring words, and of the endings of these pairs."""
 
-    def pairs(ends: Column) -> Column:
-        first = F.slice(ends, 1, F.greatest(F.size(ends) - 1, F.lit(0)))
-        return F.transform(first, lambda e, i: F.pmod(F.xxhash64(e, F.get(ends, i + 1)), F.lit(N_BUCKETS)).cast("int"))
+    def bucket(*ngram: Column) -> Column:
+        return F.pmod(F.xxhash64(*ngram), F.lit(N_BUCKETS)).cast("int")
 
-    return bind(F.transform(words, lambda w: F.substring(w, -2, 2)), pairs)
+    def pairs(w: Column) -> Column:
+        first = F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0)))
+        return F.transform(first, lambda x, i: bucket(x, F.get(w, i + 1)))
+
+    endings = F.transform(words, lambda w: F.substring(w, -2, 2))
+    return F.concat(F.transform(words, lambda w: bucket(w)), pairs(words), bind(endings, pairs))
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text: str = "text") -> list[float]:
@@ -51,7 +55,7 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
     ids = trusted.select(F.col(id_col).alias("trusted")).where("trusted is not null").distinct()
     ids = ids.orderBy(F.xxhash64("trusted"), "trusted").limit(MAX_TRUSTED)
     rows = docs.join(F.broadcast(ids), docs[id_col] == ids["trusted"], "left")
-    grams = rows.select("trusted", F.explode(ngram_buckets(space_separated(docs[text]))).alias("bucket"))
+    grams = rows.select("trusted", F.explode(bind(space_separated(docs[text]), ngram_buckets)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count("trusted").alias("target")).collect()
     target = {r["bucket"]: r["target"] for r in counts}
     corpus = {r["bucket"]: r["corpus"] for r in counts}
@@ -95,11 +99,12 @@ def rate(text: Column, ratios: list[float], least_score: float = LEAST_SCORE) ->
 
     def measure(words: Column) -> Column:
         total = F.aggregate(ngram_buckets(words), F.lit(0.0), lambda s, b: s + F.get(table, b))
+        n_grams = 3 * F.size(words) - 2
         return F.struct(
             F.size(words).cast("bigint").alias("n_words"),
             F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
             repeated_words(words).cast("bigint").alias("n_repeat_words"),
-            (total / F.greatest(F.size(words) - 1, F.lit(1))).alias("score"),
+            (total / F.greatest(n_grams, F.lit(1))).alias("score"),
         )
 
     def judge(m: Column) -> Column:

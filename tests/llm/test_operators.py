@@ -177,6 +177,32 @@ def test_quality_statistics_and_verdict(spark, docs, none):
     assert quality.drop_low_quality(none, trusted).columns == none.columns
 
 
+def test_quality_scores_whole_words(spark):
+    """Made-up words with equal endings: only those of the trusted documents count as such."""
+    rows = [(k, " ".join(f"{'trusted' if k % 2 else 'other'}{w}ing" for w in random.Random(k).choices("abcdefgh", k=200))) for k in range(40)]
+    rated = quality.rate_documents(spark.createDataFrame(rows, DOC), spark.createDataFrame([(k,) for k in range(1, 20, 2)], "doc_id long")).collect()
+    assert all((r.score > 0) == (r.doc_id % 2 == 1) for r in rated)
+
+
+def test_quality_score_is_the_mean_log_ratio(spark):
+    """The score from plain counts of n-grams; buckets hold one of them each, as there are few."""
+    rows = [(k, " ".join(random.Random(k).choices(["one", "two", "three", "four"][k % 2 :], k=60))) for k in range(12)] + [(12, "one"), (13, None)]
+    good = {0, 2, 4}
+
+    def grams(text: str | None) -> list[tuple]:
+        words = (text or "").split()
+        ends = [w[-2:] for w in words]
+        return [(w,) for w in words] + list(zip(words, words[1:], strict=False)) + list(zip(ends, ends[1:], strict=False))
+
+    corpus = Counter(g for _, text in rows for g in grams(text))
+    target = Counter(g for k, text in rows if k in good for g in grams(text))
+    share = target.total() / corpus.total()
+    ratio = {g: np.log((target[g] + quality.PRIOR) / (n * share + quality.PRIOR)) for g, n in corpus.items()}
+    rated = quality.rate_documents(spark.createDataFrame(rows, DOC), spark.createDataFrame([(k,) for k in good], "doc_id long")).collect()
+    want = {k: np.mean([ratio[g] for g in grams(text)]) if text else 0.0 for k, text in rows}
+    assert {r.doc_id: r.score for r in rated} == pytest.approx(want)
+
+
 def test_licenses_in_text(spark, none):
     header = licenses.TEMPLATES["mit-permission"].replace("any person", "each person")
     rows = [(1, f"{prose(90, 1)}\n# {header}\n{prose(50, 2)}"), (2, "x ALL RIGHTS\nreserved y"), (3, prose(400, 3)), (4, "Released under the BSD License.")] + ODD
