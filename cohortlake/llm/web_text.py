@@ -27,8 +27,9 @@ from pyspark.sql.types import StringType
 
 from cohortlake.llm.scratch import Scratch
 
+# Attribute values in quotes may hold a ">".
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|title|textarea|select)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|<[!?/][^>]*>",
+    r"""<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|title|textarea|select)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+)>|<[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
 CONTAINERS = {"html", "head", "body", "nav", "header", "footer", "aside", "article", "main", "section", "div", "form", "ul", "ol", "dl", "table", "dialog", "menu", "figure", "details"}
@@ -40,6 +41,8 @@ ARTICLE = {"main", "article"}
 NEVER_FURNITURE = {"html", "body"} | ARTICLE
 # Words in class and id attributes that mark page furniture.
 NOTICE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|replies|disqus|sidebar|menu|navbar|nav|breadcrumbs?|footer|share|social|related)(?:$|[\s_-])", re.IGNORECASE)
+# Of these, the words that articles use for their own parts too, such as a section on related work.
+AMBIGUOUS = re.compile(r"(?:^|[\s_-])(?:banner|promo\w*|notice|menu|nav|footer|share|social|related|replies)(?=$|[\s_-])", re.IGNORECASE)
 HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.IGNORECASE)
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 # Different pages that must share a text before it counts as part of their template.
@@ -56,8 +59,10 @@ class Container:
     in_article: bool = False
     furniture: bool = False
     named: bool = False
+    ambiguous: bool = False
     header: bool = False
     chars: int = 0
+    linked: int = 0
     articles: int = 0
     headlines: int = 0
 
@@ -67,18 +72,25 @@ def _mark_furniture(found: list[Container]) -> None:
 
     A name alone does not condemn a container with most of the page's text,
     unless the page has an article elsewhere, nor a header with a headline.
+    Inside an article, a part whose name may be one of the article's own goes
+    only if links make up most of it. Where articles hold most of the text,
+    a container outside them needs a headline to stay.
     """
     for one in reversed(found[1:]):
         above = found[one.parent]
         above.chars += one.chars
+        above.linked += one.linked
         above.articles += one.articles
         above.headlines += one.headlines
     page = found[0]
+    mostly_article = 2 * sum(one.chars for one in found if one.articles and one.name in ARTICLE and not one.in_article) > page.chars
     for one in found[1:]:
         holds_article = 2 * one.chars > page.chars and (one.in_article or one.articles == page.articles)
-        by_name = one.named and not holds_article
+        own_part = one.in_article and one.ambiguous and 2 * one.linked <= one.chars
+        by_name = one.named and not holds_article and not own_part
         by_header = one.header and not (one.in_article or one.headlines or holds_article)
-        one.furniture |= found[one.parent].furniture or by_name or by_header
+        outside = mostly_article and not (one.in_article or one.articles or one.headlines)
+        one.furniture |= found[one.parent].furniture or by_name or by_header or outside
 
 
 def read_blocks(page: str | None) -> Iterator[tuple[int, str, str, bool]]:
@@ -93,6 +105,7 @@ def read_blocks(page: str | None) -> Iterator[tuple[int, str, str, bool]]:
     blocks: list[tuple[int, str, str]] = []
     parts: list[str] = []
     at = 0
+    in_link = False
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -104,8 +117,11 @@ def read_blocks(page: str | None) -> Iterator[tuple[int, str, str, bool]]:
     page = page or ""
     for tag in TOKEN.finditer(page):
         parts.append(page[at : tag.start()])
+        found[path[-1]].linked += len(parts[-1]) if in_link else 0
         at = tag.end()
         name = (tag[3] or "").lower()
+        if name == "a":
+            in_link = not tag[2]
         if name == "br":
             parts.append(" ")
         if name not in BLOCKS:
@@ -127,6 +143,7 @@ def read_blocks(page: str | None) -> Iterator[tuple[int, str, str, bool]]:
         one.furniture = name in FURNITURE
         if name not in NEVER_FURNITURE:
             one.named = name == "form" or bool(NOTICE.search(labels))
+            one.ambiguous = name != "form" and not NOTICE.search(AMBIGUOUS.sub(" ", labels))
             one.header = name == "header" or bool(HEADER.search(labels))
         path.append(len(found))
         blocks.append((len(found), one.path, ""))

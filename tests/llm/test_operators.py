@@ -288,6 +288,24 @@ def test_names_do_not_hide_the_article(around):
     assert web_text.main_text(page) == f"Title\n\n{prose(40, 1)}"
 
 
+@pytest.mark.parametrize(
+    ("part", "want"),
+    [
+        ("<p>See <a title='a > b' href=\"x>y\">link</a> now</p>", "See link now"),
+        ("<section id='related-work'>Others did it before.</section>", "Others did it before."),
+        ("<div class='share prices'>Prices of shares rose.</div>", "Prices of shares rose."),
+        ("<figure class='banner'><figcaption>A banner of 1848</figcaption></figure>", "A banner of 1848"),
+        ("<div class='related'><a href='/a'>Read this</a> <a href='/b'>And that</a></div>", ""),
+        ("<div class='comments'>First!</div>", ""),
+        ("<div class='related sponsored'>Buy this.</div>", ""),
+    ],
+)
+def test_parts_inside_an_article(part, want):
+    # A made-up page, with a menu that only its place gives away.
+    page = f"<body><div class='c1'>Home World</div><article><h1>Title</h1><p>{prose(60, 1)}</p>{part}</article></body>"
+    assert web_text.main_text(page) == "\n\n".join(["Title", prose(60, 1), *[want] * bool(want)])
+
+
 def test_shards_are_even_and_keep_groups(spark, none):
     rows = [(k, k // 3 if k < 300 else None) for k in range(900)] + [(2000 + k, 999) for k in range(450)] + [(5, 1)]
     got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, same long"), "same", n_shards=8).collect()
