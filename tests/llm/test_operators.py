@@ -323,6 +323,16 @@ def test_shards_are_even_and_keep_groups(spark, none):
     assert sharding.assign_shards(none, "text").collect() == []
 
 
+@pytest.mark.parametrize("linked", [0.5, 0.95, 1.0])
+def test_small_groups_meet_in_full_shards(spark, linked):
+    n = 8000
+    rows = spark.range(n).select(F.col("id").alias("doc_id"), F.when(F.col("id") < n * linked, F.floor(F.col("id") / 4)).alias("same"))
+    placed = sharding.assign_shards(rows, "same", n_shards=16).cache()
+    assert {r["count"] for r in placed.groupBy("shard").count().collect()} == {n // 16}
+    groups = placed.where("same is not null").groupBy("same").agg(F.count_distinct("shard").alias("shards"))
+    assert groups.where("shards > 1").count() < 0.05 * groups.count()
+
+
 def test_passages_shared_by_documents(spark, none):
     shared = "Made up for this test. " + prose(60, 77) + "."
     rows = [(k, f"{prose(80, k)}. {shared} {prose(40, k + 50)}") for k in range(6)] + [(k, prose(150, k)) for k in range(10, 20)] + ODD
