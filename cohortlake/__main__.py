@@ -1,6 +1,7 @@
 """Command line for the nightly job and single jobs.
 
     python -m cohortlake build --root /data/catalogue --target /data/published
+    python -m cohortlake build --root /data/catalogue --target /data/published --max-loss 10
     python -m cohortlake build --files --root /data/incoming --release 2024-10-01 --target /data/published
     python -m cohortlake debug --root /data/catalogue --report /data/violations
     python -m cohortlake job count_by_variant --root /data/catalogue --out /data/counts
@@ -22,7 +23,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from cohortlake import jobs
-from cohortlake.plans import publish
+from cohortlake.plans import gate, publish
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -33,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--target", required=True)
     build.add_argument("--release")
     build.add_argument("--files", action="store_true", help="the root holds one comma-separated file for each raw table")
+    build.add_argument("--max-loss", type=float, help="refuse a release that lost more percent of any table's records than this")
     debug = sub.add_parser("debug", help="build and validate one release; publish nothing")
     debug.add_argument("--root", required=True)
     debug.add_argument("--report", required=True)
@@ -48,14 +50,19 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "build":
         if args.files and not args.release:
             parser.error("--files needs the name of the release")
+        if args.files and args.max_loss is not None:
+            parser.error("--max-loss compares releases in one folder, not single files")
         try:
             if args.files:
                 jobs.csv_catalogue_build(spark, args.root, args.release, args.target, refuse="raise")
                 for name, rows in publish.current_manifest(spark, args.target)["tables"].items():
                     print(f"{name}\t{rows}")
                 return 0
-            result = jobs.catalogue_build(spark, args.root, args.release, args.target, refuse="raise")
-        except publish.PublishRefused as refused:
+            if args.max_loss is not None:
+                result = jobs.release_guard(spark, args.root, args.release, None, args.max_loss, args.target, refuse="raise")
+            else:
+                result = jobs.catalogue_build(spark, args.root, args.release, args.target, refuse="raise")
+        except (publish.PublishRefused, gate.ReleaseRefused) as refused:
             print(refused, file=sys.stderr)
             return 1
     elif args.command == "debug":

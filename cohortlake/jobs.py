@@ -16,7 +16,7 @@ from cohortlake.functions import null_if_token
 from cohortlake.operators.closure import transitive_closure
 from cohortlake.operators.numbering import materialize
 from cohortlake.operators.visit_sets import count_pairs, visit_sets
-from cohortlake.plans import dictionary, disclosure, history, participation, publish, quality, quarantine, search, validation, views
+from cohortlake.plans import cover, dictionary, disclosure, gate, history, participation, publish, quality, quarantine, search, validation, views
 from cohortlake.plans.catalogue import TABLE_NAMES, Catalogue
 from cohortlake.session import remove_own_folder, scratch_path
 from cohortlake.sources import delimited, raw
@@ -365,6 +365,36 @@ def catalogue_restart(
     return catalogue_build(spark, root, pinned, target)
 
 
+def release_guard(
+    spark: SparkSession,
+    root: str,
+    new: str | None = None,
+    old: str | None = None,
+    max_loss: float = 10,
+    target: str | None = None,
+    refuse: str = "return",
+) -> DataFrame:
+    """Builds release ``new`` only when no raw table lost over ``max_loss`` percent of the records of ``old``.
+
+    Returns, for each raw table, its records in both releases, those lost and
+    added, and whether it is accepted. An accepted release goes on to
+    ``catalogue_build``, which publishes under ``target``. A refused one is
+    neither built nor published, so the published version stays current; with
+    ``refuse="raise"`` the job then ends with ``ReleaseRefused``. ``new`` defaults
+    to the chosen release and ``old`` to the one before it by name; a first release
+    has lost nothing.
+    """
+    new = new if new is not None else raw.select_release(spark, root)
+    old = old if old is not None else raw.previous_release(spark, root, new)
+    found = materialize(gate.compare_releases(spark, root, new, old, max_loss), "release-comparison")
+    lacking = sorted(r["table_name"] for r in found.where("not accepted").collect())
+    if not lacking:
+        catalogue_build(spark, root, new, target, refuse)
+    elif refuse == "raise":
+        raise gate.ReleaseRefused(f"release {new!r} lost over {max_loss}% of the records of {old!r} in {', '.join(lacking)}; nothing built")
+    return found
+
+
 def catalogue_quarantine(
     spark: SparkSession, root: str, pinned: str | None = None, target: str | None = None, aside: str | None = None
 ) -> DataFrame:
@@ -594,6 +624,12 @@ def subsection_reach(spark: SparkSession, root: str, release: str | None = None,
     return participation.subsection_reach(cat.sub_section, cat.subsection_variable, cat.variable_visits, spark.read.parquet(path))
 
 
+def visit_cover(spark: SparkSession, root: str, release: str | None = None) -> DataFrame:
+    """Per subsection, a short list of visit types that together measure all of its variables."""
+    cat = _catalogue(spark, root, release)
+    return cover.visit_cover(cat.subsection_variable, cat.variable_visits)
+
+
 def safe_visit_counts(spark: SparkSession, root: str, release: str | None = None, minimum: int = 10) -> DataFrame:
     """Participants per visit type, gender and age band, with counts below ``minimum`` protected."""
     sets = _visit_sets(_catalogue(spark, root, release), "GENDER", "AGE_GROUP_AT1A")
