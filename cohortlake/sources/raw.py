@@ -200,8 +200,8 @@ def release_select_frame(spark: SparkSession, root: str, pinned: str | None = No
 def release_inventory(spark: SparkSession, root: str, recent: int = 5) -> DataFrame:
     """Rows per (release, raw table), with each release's rank by name (1 = latest).
 
-    Counting is a partial aggregate per table; the ranking runs over the
-    distinct release names only, one row per release folder.
+    Counting is a partial aggregate per table, in one scan; the ranking runs
+    over the counts, one row per release folder and table.
     """
     counts = None
     for table in RAW_TABLES:
@@ -212,18 +212,9 @@ def release_inventory(spark: SparkSession, root: str, recent: int = 5) -> DataFr
             .withColumn("table_name", F.lit(table))
         )
         counts = part if counts is None else counts.unionByName(part)
-    releases = counts.select("release").distinct()
-    ranked = releases.withColumn("rank", F.row_number().over(Window.orderBy(F.col("release").desc())))
-    return (
-        counts.join(ranked, "release")
-        .select(
-            "release",
-            "table_name",
-            "row_count",
-            F.col("rank").cast("int").alias("rank"),
-            (F.col("rank") <= recent).alias("recent"),
-        )
-    )
+    rank = F.dense_rank().over(Window.orderBy(F.col("release").desc()))
+    ranked = counts.where("release is not null").withColumn("rank", rank.cast("int"))
+    return ranked.select("release", "table_name", "row_count", "rank", (F.col("rank") <= recent).alias("recent"))
 
 
 def previous_release(spark: SparkSession, root: str, release: str, table: str = "cat_variable") -> str | None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pytest
+
 from cohortlake import jobs
 from cohortlake.plans import cover
 
@@ -19,10 +21,11 @@ def picked(members: dict[int, set]) -> list[tuple]:
     return rows
 
 
-def test_ties_repeats_and_variables_without_visits(spark):
+@pytest.mark.parametrize("lists_a_task", [0, 1, 100])
+def test_ties_repeats_and_variables_without_visits(spark, lists_a_task):
     variable = spark.createDataFrame([(1, "10,9"), (1, "10,9"), (2, "9"), (3, "10"), (4, None), (5, "7")], "id long, variants string")
     bridge = spark.createDataFrame([(0, 1), (0, 1), (0, 2), (0, 3), (0, 4), (1, 4), (2, 5), (2, 99)], "subsection_id long, variable_id long")
-    got = cover.visit_cover(bridge, variable)
+    got = cover.visit_cover(bridge, variable, lists_a_task)
     assert got.columns == ["subsection_id", "step", "variant_id", "new_variables"]
     assert sorted(map(tuple, got.collect())) == [(0, 1, 9, 2), (0, 2, 10, 1), (2, 1, 7, 1)]
     assert cover.visit_cover(bridge.limit(0), variable).collect() == []
