@@ -47,3 +47,13 @@ def test_builds_from_files_publish_or_fail(spark, tmp_path, capsys):
     write_files(folder, cat_gender="GENDER_ID,LABEL\n1,\n")  # a required name is missing
     assert main(["build", "--files", "--root", folder, "--release", "r2", "--target", target]) == 1
     assert publish.current_manifest(spark, target)["release"] == "r1"
+
+
+def test_a_release_with_heavy_losses_is_refused(spark, scratch, capsys):
+    tables = clean_release("2024-01")
+    for name, (_, rows) in clean_release("2024-02").items():
+        tables[name][1].extend(rows[:1] if name == "cat_who" else rows)
+    root = write_tables(spark, f"{scratch}/raw", tables)
+    assert main(["build", "--root", root, "--target", f"{scratch}/published", "--max-loss", "10"]) == 1
+    assert "cat_who;" in capsys.readouterr().err
+    assert publish.current_manifest(spark, f"{scratch}/published") is None
