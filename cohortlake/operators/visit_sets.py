@@ -8,7 +8,8 @@ is far fewer rows than there are links, and no participant number is needed.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from cohortlake.operators.numbering import materialize
 # Lists that travel to all tasks at a time, and visit sets compared with them in one step.
 LISTS_A_SLICE = 50_000
 SETS_A_STEP, LISTS_A_STEP = 2_000, 2_000
+# Sets and lists of up to so many visits are counted by their parts; each further visit doubles these.
+SHORT = 12
+PARTS_A_STEP = 1 << 18
 
 
 def visit_sets(whowhen: DataFrame, who: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -87,17 +91,16 @@ def _count_slice(sets: DataFrame, wanted: pa.Table) -> DataFrame:
     return sets.select("visits", "participants").mapInArrow(count, "place bigint, some bigint, every bigint")
 
 
-def count_matches(sets: DataFrame, wanted: DataFrame, key: str, lists_a_slice: int = LISTS_A_SLICE) -> DataFrame:
-    """(``key``, some, every): participants who came to a visit of at least one, and of each, of a row's ``lists``.
+def _compare(sets: DataFrame, wanted: DataFrame, key: str, lists_a_slice: int) -> list[DataFrame]:
+    """(``key``, some, every) by comparing each visit set with all lists, in matrix products.
 
-    ``wanted`` has a unique ``key`` and ``lists``, an array of at least one list
-    of visits. Each visit set is compared with all lists by matrix products, where
-    it lies: the lists travel, in slices of about ``lists_a_slice``, and participants
-    are never joined with them. Rows that nobody meets are left out.
+    The lists travel, in slices of about ``lists_a_slice``, and participants are
+    never joined with them.
     """
-    sets, wanted = materialize(sets, "visit-sets"), materialize(wanted.select(key, "lists"), "wanted-visits")
     total = wanted.agg(F.sum(F.size("lists"))).first()[0] or 0
-    slices = max(1, -(-total // lists_a_slice))
+    if not total or sets.isEmpty():
+        return []
+    slices = -(-total // lists_a_slice)
     found = []
     for k in range(slices):
         rows = materialize(wanted.where(F.pmod(F.xxhash64(key), F.lit(slices)) == k).coalesce(1).withColumn("place", F.monotonically_increasing_id()), "wanted-slice")
@@ -105,4 +108,78 @@ def count_matches(sets: DataFrame, wanted: DataFrame, key: str, lists_a_slice: i
         if len(lists) and len(lists["lists"].combine_chunks().flatten().flatten()):
             counts = _count_slice(sets, lists).groupBy("place").agg(F.sum("some").alias("some"), F.sum("every").alias("every"))
             found.append(rows.join(counts, "place").select(key, "some", "every"))
-    return reduce(DataFrame.unionByName, found) if found else wanted.limit(0).select(key, *[F.lit(0).cast("bigint").alias(c) for c in ("some", "every")])
+    return found
+
+
+def _parts(sets: DataFrame) -> DataFrame:
+    """(part, n): every part of the short visit sets, and how many participants came to all of its visits."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(0).value_lengths().to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes[sizes > 0]):
+                rows = batch.filter(pa.array(sizes == size))
+                visits = rows.column(0).flatten().to_numpy().reshape(-1, size)
+                step = max(1, PARTS_A_STEP >> int(size))
+                for at in range(0, len(visits), step):
+                    for k in range(1, size + 1):
+                        chosen = visits[at : at + step, list(combinations(range(size), k))]
+                        offsets = np.arange(chosen.shape[0] * chosen.shape[1] + 1, dtype=np.int32) * k
+                        n = np.repeat(rows.column(1).to_numpy()[at : at + step], chosen.shape[1])
+                        yield pa.record_batch({"part": pa.ListArray.from_arrays(pa.array(offsets), pa.array(chosen.ravel())), "n": pa.array(n)})
+
+    parts = sets.select("visits", "participants").mapInArrow(split, "part array<bigint>, n bigint")
+    return parts.groupBy("part").agg(F.sum("n").alias("n"))
+
+
+def _wanted_parts(wanted: DataFrame, key: str) -> DataFrame:
+    """(``key``, part, some, every) for the parts whose participants add up to those of each row.
+
+    ``some`` and ``every`` say how often a part's participants count, by inclusion and exclusion.
+    """
+
+    def signs(size: int, lists: tuple[int, ...]) -> list[tuple[tuple[int, ...], int, int]]:
+        """(places, some, every) for the parts of ``size`` visits; ``lists`` are bit masks of these."""
+        came = np.arange(1 << size)
+        met = np.array([came & one != 0 for one in lists])
+        counts = np.array([met.any(axis=0), met.all(axis=0)], dtype=np.int64)
+        for k in range(size):
+            halves = counts.reshape(2, -1, 2, 1 << k)
+            halves[:, :, 1] -= halves[:, :, 0]
+        return [(tuple(k for k in range(size) if part >> k & 1), *counts[:, part].tolist()) for part in np.flatnonzero(counts.any(axis=0)).tolist()]
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = cache(signs)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                rows = batch.slice(at, 500)
+                found = []
+                for row, lists in enumerate(rows.column(1).to_pylist()):
+                    visits = sorted({v for one in lists for v in one})
+                    masks = {sum(1 << visits.index(v) for v in set(one)) for one in lists}
+                    found += [(row, [visits[k] for k in places], some, every) for places, some, every in known(len(visits), tuple(sorted(masks)))]
+                row, part, some, every = zip(*found, strict=True) if found else [[]] * 4
+                columns = [rows.column(0).take(pa.array(row, pa.int64())), pa.array(part, pa.list_(pa.int64())), pa.array(some, pa.int64()), pa.array(every, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=[key, "part", "some", "every"])
+
+    kind = wanted.schema[key].dataType.simpleString()
+    return wanted.select(key, "lists").mapInArrow(spread, f"`{key}` {kind}, part array<bigint>, some bigint, every bigint")
+
+
+def count_matches(sets: DataFrame, wanted: DataFrame, key: str, lists_a_slice: int = LISTS_A_SLICE) -> DataFrame:
+    """(``key``, some, every): participants who came to a visit of at least one, and of each, of a row's ``lists``.
+
+    ``wanted`` has a unique ``key`` and ``lists``, an array of at least one list
+    of visits. Participants are counted once for each part of their visits. Sums
+    and differences of these counts answer every row, so sets are not compared
+    with lists and the work grows with their number, not its square. Only sets or
+    rows of more than ``SHORT`` visits have too many parts and are compared.
+    Rows that nobody meets are left out.
+    """
+    sets, wanted = materialize(sets, "visit-sets"), materialize(wanted.select(key, "lists"), "wanted-visits")
+    few, many = F.size("visits") <= SHORT, F.size(F.array_distinct(F.flatten("lists"))) > SHORT
+    parts = _wanted_parts(wanted.where(~many), key).join(_parts(sets.where(few)), "part")
+    found = [parts.select(key, (F.col("some") * F.col("n")).alias("some"), (F.col("every") * F.col("n")).alias("every"))]
+    found += _compare(sets.where(~few), wanted.where(~many), key, lists_a_slice) + _compare(sets, wanted.where(many), key, lists_a_slice)
+    total = reduce(DataFrame.unionByName, found).groupBy(key).agg(F.sum("some").alias("some"), F.sum("every").alias("every"))
+    return total.where("some > 0")

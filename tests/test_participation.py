@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlake import jobs
+from cohortlake.operators import visit_sets as operators
 from cohortlake.operators.visit_sets import count_matches, count_pairs, visit_sets
 from cohortlake.plans import participation
 
@@ -35,6 +36,12 @@ def test_matches_of_any_and_every_list(spark, sets, lists_a_slice):
     assert rows(got) == [("any", 5, 5), ("both", 4, 3), ("half", 4, 0), ("third", 5, 1)]
 
 
+def test_short_visit_sets_are_not_compared_with_lists(spark, sets, monkeypatch):
+    monkeypatch.setattr(operators, "_count_slice", None)
+    wanted = spark.createDataFrame([(k, [[k % 3, 2], [3]]) for k in range(4)], "name long, lists array<array<long>>")
+    assert rows(count_matches(sets, wanted, "name")) == [(0, 5, 1), (1, 5, 1), (2, 5, 1), (3, 5, 1)]
+
+
 def test_complete_and_partial_participants(spark, sets):
     variables = [(10, None, None), (11, "1", 10), (11, "1", 10), (12, "2,3", 10), (20, "1", None), (21, None, 20), (31, "1", 30)]
     got = participation.complete_participants(spark.createDataFrame(variables, "id long, variants string, subvariable_of long"), sets)
