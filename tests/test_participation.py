@@ -48,6 +48,17 @@ def test_complete_and_partial_participants(spark, sets):
     assert rows(got) == [(10, 2, 3, 2), (20, 1, 0, 0)]
 
 
+def test_parts_of_a_variable_are_counted_at_any_length(spark, monkeypatch):
+    short = spark.createDataFrame([([1, 2], 2), ([2, 3], 3), ([4], 5)], "visits array<long>, participants long")
+    variables = [(10, None, None), (11, "1,4", 10), (12, "2", 10), (20, None, None), (21, ",".join(map(str, range(3, 20))), 20), (22, "2", 20)]
+    schema = "id long, variants string, subvariable_of long"
+    long = spark.createDataFrame([(list(range(1, 15)), 7)], "visits array<long>, participants long")
+    got = participation.complete_participants(spark.createDataFrame(variables, schema), short.unionByName(long))
+    assert rows(got) == [(10, 2, 9, 8), (20, 2, 10, 7)]
+    monkeypatch.setattr(operators, "_count_slice", None)  # short sets and lists need no comparison
+    assert rows(participation.complete_participants(spark.createDataFrame(variables[:3], schema), short)) == [(10, 2, 2, 8)]
+
+
 def test_flow_between_rounds(spark):
     sets = spark.createDataFrame([([1, 2, 3], 5), ([1, 3], 7), ([2], 2), ([1, 9], 1), ([9], 4)], "visits array<long>, participants long")
     variant = spark.createDataFrame([(1, 100), (1, 100), (2, 200), (3, 300), (4, 400), (9, None)], "id long, assessment_id long")
