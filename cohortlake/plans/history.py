@@ -27,12 +27,14 @@ def variable_history(variables: DataFrame) -> DataFrame:
     variable. Releases follow each other by name. Of several rows that a release
     has for a variable, the first counts.
 
-    All windows are over one variable, so the rows are shuffled once.
+    All windows are over one variable, so the rows are shuffled once. The few
+    release names travel to the rows, which would else meet in one task for each
+    release.
     """
     names = variables.select("RELEASE").distinct()
     # One row for each release, however many variables there are.
     releases = names.select("RELEASE", F.row_number().over(Window.orderBy("RELEASE")).alias("__at"))
-    rows = variables.join(releases, "RELEASE")
+    rows = variables.join(F.broadcast(releases), "RELEASE")
     order = Window.partitionBy("VARIABLE_ID").orderBy("__at", "LINE_NO")
     rows = rows.withColumn("__again", F.lag("__at").over(order).eqNullSafe(F.col("__at"))).where("not __again")
     values = F.struct(*VARIABLE_VALUES)
@@ -42,7 +44,7 @@ def variable_history(variables: DataFrame) -> DataFrame:
     last = F.max("RELEASE").over(Window.partitionBy("VARIABLE_ID", "version"))
     rows = rows.withColumn("last_release", last).where("__starts")
     newest = names.agg(F.max("RELEASE").alias("__newest"))
-    rows = rows.join(newest, F.col("last_release") == F.col("__newest"), "left")
+    rows = rows.join(F.broadcast(newest), F.col("last_release") == F.col("__newest"), "left")
     return rows.select(
         "VARIABLE_ID",
         "version",

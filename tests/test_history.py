@@ -24,10 +24,21 @@ def test_versions_end_with_a_change_or_an_absence(spark):
         (2, 1, "r1", "r1", False, None), (2, 2, "r3", "r4", True, None),
         (3, 1, "r2", "r2", False, "x"),
     ]
-    plan = got._jdf.queryExecution().executedPlan().toString()
+    plan = got._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert "hashpartitioning(VARIABLE_ID" in plan and plan.count("hashpartitioning(VARIABLE_ID") == 1
 
 
+def test_rows_of_a_release_do_not_meet_in_one_task(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to be sent around
+    try:
+        got = history.variable_history(spark.createDataFrame([variable(1, "r1", 1, "a"), variable(1, "r2", 1, "a")], VARIABLE))
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        assert [(r.version, r.first_release, r.last_release, r.current) for r in got.collect()] == [(1, "r1", "r2", True)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_repeated_participants_map_to_their_lowest_number(spark):
     schema = "ll_nr long, PARTICIPANT_ID string"
     old = spark.createDataFrame([(0, "A"), (1, "A"), (2, None), (3, "B")], schema)
