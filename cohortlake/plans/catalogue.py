@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions import join_present_ids
 from cohortlake.operators.numbering import dense_number
 from cohortlake.operators.relational import distinct_id_lists, first_by_order, lookup, stack_roles
+from cohortlake.plans.validation import joined_keys
 from cohortlake.session import remove_own_folder, scratch_path
 from cohortlake.sources.delimited import tsv_record
 from cohortlake.sources.raw import read_release, select_release
@@ -400,7 +401,7 @@ class Catalogue:
     @cached_property
     def who_when_links(self) -> DataFrame:
         """Re-keyed links before numbering: (ll_nr, _line, variant_id)."""
-        return rekey_links(self.raw("cat_whowhen", ["LINE_NO", "PARTICIPANT_ID", "VARIANT_ID"]), self.crosswalk)
+        return rekey_links(self.raw("cat_whowhen", ["LINE_NO", "PARTICIPANT_ID", "VARIANT_ID"]), joined_keys(self.crosswalk))
 
     # For counts, file positions tell participants apart as well as gap-free numbers do,
     # so nothing is sorted and no participant code is written.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortlake.operators.numbering import materialize
 from cohortlake.plans.participation import visit_list
 from cohortlake.plans.schema import ENTITIES, MULTI_REFERENCES
-from cohortlake.plans.validation import declared_fault
+from cohortlake.plans.validation import declared_fault, joined_keys
 
 CAUSE = "_cause"
 OWN, REFERENCE = "own", "reference"
@@ -52,7 +52,7 @@ def _own_faults(table: DataFrame, entity: str) -> DataFrame:
 
 
 def _sound_keys(settled: DataFrame, key: str) -> DataFrame:
-    return settled.where(F.col(CAUSE).isNull()).select(F.col(key).alias("_target"))
+    return joined_keys(settled.where(F.col(CAUSE).isNull()).select(F.col(key).alias("_target")))
 
 
 def _follow(rows: DataFrame, column: str, key: str, removed: DataFrame) -> DataFrame:

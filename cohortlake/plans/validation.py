@@ -23,6 +23,9 @@ from cohortlake.plans.schema import ENTITIES, MULTI_REFERENCES, Entity
 VIOLATION_COLUMNS = ("entity", "attribute", "rule", "key", "value")
 VIOLATION_SCHEMA = "entity string, attribute string, rule string, key string, value string"
 
+# Larger key tables are joined by sorting.
+MANY_KEYS = 200_000
+
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint")
 
 
@@ -138,10 +141,18 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def joined_keys(keys: DataFrame) -> DataFrame:
+    """``keys`` for a join, kept from being sent to every task when there are many.
+
+    Files hold numbers in far less space than memory does, so by their size Spark
+    takes a large key table for a small one and gathers it on its driver.
+    """
+    return keys.hint("merge") if keys.count() > MANY_KEYS else keys
+
+
 def _target_keys(tables: Mapping[str, DataFrame], ref: str) -> DataFrame:
     table, column = ref.split(".")
-    return tables[table].select(F.col(column).alias("__target")).where(F.col("__target").isNotNull()).distinct()
-
+    return joined_keys(tables[table].select(F.col(column).alias("__target")).where(F.col("__target").isNotNull()).distinct())
 
 
 def dense_key_ranges(tables: Mapping[str, DataFrame], refs: list[str]) -> dict[str, tuple[int, int] | None]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cohortlake import jobs
-from cohortlake.plans import publish, quarantine
+from cohortlake.plans import publish, quarantine, validation
 
 from .conftest import clean_release, write_tables
 
@@ -57,3 +57,12 @@ def test_only_faulty_rows_and_those_that_depend_on_them_are_set_aside(spark, tmp
 def test_tables_are_settled_after_those_they_refer_to():
     order = quarantine.settling_order()
     assert order.index("variant") < order.index("variable") < order.index("variable_enum") and len(order) == 12
+
+
+def test_many_keys_are_not_sent_to_every_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(validation, "MANY_KEYS", 100)
+    for n, join in ((50, "BroadcastHashJoin"), (500, "SortMergeJoin")):
+        spark.range(n).selectExpr("id", "cast(null as string) _cause").write.parquet(f"{tmp_path}/{n}")
+        keys = quarantine._sound_keys(spark.read.parquet(f"{tmp_path}/{n}"), "id")
+        rows = spark.range(900).withColumnRenamed("id", "_target").join(keys, "_target", "left")
+        assert join in rows._jdf.queryExecution().executedPlan().toString()
