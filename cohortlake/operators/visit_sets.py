@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from cohortlake.operators.numbering import materialize
 
-# Lists that travel to all tasks at a time, and visit sets compared with them in one step.
+# Lists that travel to all tasks at a time, and how many of them the visit sets of one step may meet.
 LISTS_A_SLICE = 50_000
-SETS_A_STEP, LISTS_A_STEP = 2_000, 2_000
+MATCHES_A_STEP = 1 << 20
 # Sets and lists of up to so many visits are counted by their parts; each further visit doubles these.
 SHORT = 12
 PARTS_A_STEP = 1 << 18
@@ -53,38 +53,38 @@ def count_pairs(sets: DataFrame) -> DataFrame:
 
 
 def _count_slice(sets: DataFrame, wanted: pa.Table) -> DataFrame:
-    """(place, some, every) for the rows of ``wanted`` that any set meets."""
+    """(place, some, every) for the rows of ``wanted`` that any set meets.
+
+    Each visit leads to the lists that hold it, so a set only meets lists with which it shares a visit.
+    """
     lists = wanted["lists"].combine_chunks()
-    visits, column = np.unique(lists.flatten().flatten().to_numpy(zero_copy_only=False), return_inverse=True)
-    sizes = np.array([len(one) for one in lists.flatten().to_pylist()], dtype=np.int64)
-    table = np.zeros((len(sizes), len(visits)), dtype=bool)
-    table[np.repeat(np.arange(len(sizes)), sizes), column] = True
-    ends = np.array([len(row) for row in lists.to_pylist()], dtype=np.int64).cumsum()
-    shared = sets.sparkSession.sparkContext.broadcast((visits, np.packbits(table, axis=1), ends))
+    counts, sizes = (one.value_lengths().to_numpy(zero_copy_only=False) for one in (lists, lists.flatten()))
+    entries = lists.flatten().flatten().to_numpy(zero_copy_only=False)
+    visits, firsts = np.unique(np.sort(entries), return_index=True)
+    holders = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(entries, kind="stable")]
+    shared = sets.sparkSession.sparkContext.broadcast((visits, np.append(firsts, len(entries)), holders, np.repeat(np.arange(len(counts)), counts), counts))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        visits, packed, ends = shared.value
-        starts = np.append(0, ends[:-1])
-        totals = np.zeros((2, len(ends)), dtype=np.int64)
+        visits, firsts, holders, row_of, counts = shared.value
+        totals = np.zeros((2, len(counts)), dtype=np.int64)
         for batch in batches:
-            for at in range(0, len(batch), SETS_A_STEP):
-                part = batch.slice(at, SETS_A_STEP)
-                own = part.column(0).to_pylist()
-                flat = np.array([v for one in own for v in one], dtype=np.int64)
-                place = np.minimum(np.searchsorted(visits, flat), len(visits) - 1)
-                known = visits[place] == flat
-                rows = np.repeat(np.arange(len(own)), [len(one) for one in own])
-                came = np.zeros((len(own), len(visits)), dtype=np.float32)
-                came[rows[known], place[known]] = 1
-                weights = part.column(1).to_numpy()
-                first = 0
-                while first < len(ends):  # whole rows of about LISTS_A_STEP lists
-                    last = max(first + 1, int(np.searchsorted(ends, starts[first] + LISTS_A_STEP, side="right")))
-                    lists = np.unpackbits(packed[starts[first] : ends[last - 1]], axis=1, count=len(visits)).astype(np.float32)
-                    met = np.add.reduceat(came @ lists.T > 0, starts[first:last] - starts[first], axis=1, dtype=np.int64)
-                    totals[0, first:last] += weights @ (met > 0)
-                    totals[1, first:last] += weights @ (met == ends[first:last] - starts[first:last])
-                    first = last
+            own, weights = batch.column(0).flatten().to_numpy(), batch.column(1).to_numpy()
+            ends = batch.column(0).value_lengths().to_numpy().cumsum()
+            place = np.minimum(np.searchsorted(visits, own), len(visits) - 1)
+            found = np.where(visits[place] == own, firsts[place + 1] - firsts[place], 0)
+            upto = np.append(0, np.cumsum(found))
+            one = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+            first = start = 0
+            while first < len(ends):  # whole sets that meet about MATCHES_A_STEP lists
+                last = max(first + 1, int(np.searchsorted(upto[ends], upto[start] + MATCHES_A_STEP, side="right")))
+                part = slice(start, ends[last - 1])
+                entry = np.arange(upto[part.stop] - upto[start]) + np.repeat(firsts[place[part]] - upto[part] + upto[start], found[part])
+                met = np.unique(np.repeat(one[part], found[part]) * len(row_of) + holders[entry])
+                pairs, n = np.unique(met // len(row_of) * len(counts) + row_of[met % len(row_of)], return_counts=True)
+                by, row = np.divmod(pairs, len(counts))
+                np.add.at(totals[0], row, weights[by])
+                np.add.at(totals[1], row, weights[by] * (n == counts[row]))
+                first, start = last, part.stop
         some = np.flatnonzero(totals[0])
         yield pa.record_batch({"place": pa.array(some), "some": pa.array(totals[0, some]), "every": pa.array(totals[1, some])})
 
@@ -92,7 +92,7 @@ def _count_slice(sets: DataFrame, wanted: pa.Table) -> DataFrame:
 
 
 def _compare(sets: DataFrame, wanted: DataFrame, key: str, lists_a_slice: int) -> list[DataFrame]:
-    """(``key``, some, every) by comparing each visit set with all lists, in matrix products.
+    """(``key``, some, every) by comparing each visit set with the lists that share a visit with it.
 
     The lists travel, in slices of about ``lists_a_slice``, and participants are
     never joined with them.
@@ -112,7 +112,10 @@ def _compare(sets: DataFrame, wanted: DataFrame, key: str, lists_a_slice: int) -
 
 
 def _parts(sets: DataFrame) -> DataFrame:
-    """(part, n): every part of the short visit sets, and how many participants came to all of its visits."""
+    """(part, n): every part of the short visit sets, and how many participants came to all of its visits.
+
+    A part is written as the bytes of its ascending visits, which group faster than arrays.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,11 +127,11 @@ def _parts(sets: DataFrame) -> DataFrame:
                 for at in range(0, len(visits), step):
                     for k in range(1, size + 1):
                         chosen = visits[at : at + step, list(combinations(range(size), k))]
-                        offsets = np.arange(chosen.shape[0] * chosen.shape[1] + 1, dtype=np.int32) * k
                         n = np.repeat(rows.column(1).to_numpy()[at : at + step], chosen.shape[1])
-                        yield pa.record_batch({"part": pa.ListArray.from_arrays(pa.array(offsets), pa.array(chosen.ravel())), "n": pa.array(n)})
+                        part = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * k), len(n), [None, pa.py_buffer(chosen.tobytes())])
+                        yield pa.record_batch({"part": part.cast(pa.binary()), "n": pa.array(n)})
 
-    parts = sets.select("visits", "participants").mapInArrow(split, "part array<bigint>, n bigint")
+    parts = sets.select("visits", "participants").mapInArrow(split, "part binary, n bigint")
     return parts.groupBy("part").agg(F.sum("n").alias("n"))
 
 
@@ -157,13 +160,15 @@ def _wanted_parts(wanted: DataFrame, key: str) -> DataFrame:
                 for row, lists in enumerate(rows.column(1).to_pylist()):
                     visits = sorted({v for one in lists for v in one})
                     masks = {sum(1 << visits.index(v) for v in set(one)) for one in lists}
-                    found += [(row, [visits[k] for k in places], some, every) for places, some, every in known(len(visits), tuple(sorted(masks)))]
+                    found += [(row, np.array([visits[k] for k in places], dtype=np.int64).tobytes(), some, every) for places, some, every in known(len(visits), tuple(sorted(masks)))]
                 row, part, some, every = zip(*found, strict=True) if found else [[]] * 4
-                columns = [rows.column(0).take(pa.array(row, pa.int64())), pa.array(part, pa.list_(pa.int64())), pa.array(some, pa.int64()), pa.array(every, pa.int64())]
+                columns = [rows.column(0).take(pa.array(row, pa.int64())), pa.array(part, pa.binary()), pa.array(some, pa.int64()), pa.array(every, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=[key, "part", "some", "every"])
 
     kind = wanted.schema[key].dataType.simpleString()
-    return wanted.select(key, "lists").mapInArrow(spread, f"`{key}` {kind}, part array<bigint>, some bigint, every bigint")
+    # Rows are small but take long, so they are spread over as many tasks as a shuffle has.
+    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return wanted.select(key, "lists").repartition(tasks, key).mapInArrow(spread, f"`{key}` {kind}, part binary, some bigint, every bigint")
 
 
 def count_matches(sets: DataFrame, wanted: DataFrame, key: str, lists_a_slice: int = LISTS_A_SLICE) -> DataFrame:

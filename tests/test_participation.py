@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
 from cohortlake import jobs
@@ -42,6 +45,18 @@ def test_short_visit_sets_are_not_compared_with_lists(spark, sets, monkeypatch):
     assert rows(count_matches(sets, wanted, "name")) == [(0, 5, 1), (1, 5, 1), (2, 5, 1), (3, 5, 1)]
 
 
+def test_sets_meet_only_lists_that_share_a_visit(spark):
+    long = spark.createDataFrame([(list(range(7, 21)), 3), (list(range(14, 28)), 4), ([-1], 5)], "visits array<long>, participants long")
+    lists = pa.table({"lists": [[list(range(14 * k, 14 * k + 14)), [20]] for k in range(3000)]})
+    tracemalloc.start()
+    got = operators._count_slice(long, lists)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50_000_000  # a table of all lists by all visits takes 250 MB
+    counts = {place: (some, every) for place, some, every in rows(got.groupBy("place").sum("some", "every"))}
+    assert (len(counts), counts[0], counts[1], counts[2]) == (3000, (7, 3), (7, 7), (7, 0))
+
+
 def test_complete_and_partial_participants(spark, sets):
     variables = [(10, None, None), (11, "1", 10), (11, "1", 10), (12, "2,3", 10), (20, "1", None), (21, None, 20), (31, "1", 30)]
     got = participation.complete_participants(spark.createDataFrame(variables, "id long, variants string, subvariable_of long"), sets)
