@@ -6,19 +6,20 @@ equal runs have equal names. Only runs whose name occurs in several documents
 are then compared, each by its own hash; overlapping ones give a repeat its true
 ends.
 
-Near copies are found by MinHash banding of pieces. Texts are cut at ends of
+Near copies are found by comparing pieces. Texts are cut at ends of
 sentences or lines, at those whose last words hash to less than at all other
 ends nearby. Only the words around a cut decide it, so copies are cut alike
 whatever stands before them, and short lines join into one piece.
 
-Equal pieces fall together by hash. For others, the least hashes of their word
-shingles are grouped into bands, as many as find a pair of the wanted similarity
-with probability ``RECALL``. Pieces that meet in a band are compared with one of
-them, the band's leader, by the exact Jaccard similarity of their shingle sets;
-those unlike it get a new leader, ``LEADERS`` times in all. The work so grows
-with the number of pieces, not of pairs, and components join pieces that matched
-different leaders. Two pieces are missed only where no leader of any band links
-them. Components of the links are the classes of a piece.
+Equal pieces fall together by hash. Others are linked if their sets of word
+shingles have a Jaccard similarity of ``SIMILARITY``. Such sets lack so few of
+each other's shingles that the two least hashes they share are among the first of
+both. Those first hashes are a piece's marks, and pieces that share two marks meet
+in a band. They are compared with one of them, the band's leader; those unlike it
+get a new leader, ``LEADERS`` times in all. This joins large groups of near copies
+without comparing all their pairs. What a band still holds of different components
+is then compared pair by pair, so no link between components is missed. Components
+of the links are the classes of a piece.
 
 The first document with a run or piece keeps it; in the others it is reported
 for removal. This is decided for each by itself, before neighbours are joined,
@@ -27,7 +28,6 @@ so some document keeps every word.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -43,17 +43,13 @@ from cohortlake.llm.scratch import Scratch
 
 SHINGLE = 5
 MIN_PIECE = 12
-# How often the pieces of a band are compared with a leader; later leaders add few links.
+# How often the pieces of a band are compared with a leader before the rest is compared pair by pair.
 LEADERS = 4
 SIMILARITY = 0.8
-RECALL = 0.98
-ROWS = 4
-BANDS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**ROWS))
-# Odd multipliers that reorder hashes, one for each row of each band.
-MULTIPLIERS = np.random.default_rng(7).integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * 2 + 1
-# An odd multiplier that mixes the least hashes of a band into one value.
+# Odd multipliers that mix the hashes of a run's words into one value.
+MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 MIX = np.uint64(0x9E3779B97F4A7C15)
-PIECE = "first_word bigint, end_word bigint, piece bigint, bands array<bigint>, words string"
+PIECE = "first_word bigint, end_word bigint, piece bigint, marks array<bigint>, words string"
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -61,7 +57,7 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     n = max(0, len(words) - size + 1)
     runs = np.zeros(n, dtype=np.uint64)
     for k in range(size):
-        runs = runs * MULTIPLIERS[0] + words[k : k + n]
+        runs = runs * MULTIPLIER + words[k : k + n]
     runs = (runs ^ (runs >> np.uint64(32))) * MIX
     return runs ^ (runs >> np.uint64(29))
 
@@ -94,20 +90,21 @@ def cut_pieces(text: bytes | None) -> tuple[list[bytes], np.ndarray, list[tuple[
     return words, hashes, [(a, b) for a, b in zip(cuts, cuts[1:], strict=False) if b - a >= MIN_PIECE]
 
 
-def band_values(words: np.ndarray, pieces: list[tuple[int, int]]) -> np.ndarray:
-    """One row of band values for each piece, from the hashes of the text's words."""
-    hashes = run_hashes(words, SHINGLE)
-    edges = np.array([(a, b - SHINGLE + 1) for a, b in pieces]).ravel()
-    hashes = np.append(hashes, hashes[:1])  # so that the last edge exists
-    least = [np.minimum.reduceat(hashes * m, edges)[::2] for m in MULTIPLIERS]
-    bands = []
-    for k in range(0, len(least), ROWS):
-        band = np.full(len(pieces), k, dtype=np.uint64)
-        for value in least[k : k + ROWS]:
-            band = (band ^ value) * MIX
-            band ^= band >> np.uint64(32)
-        bands.append(band)
-    return np.stack(bands, axis=1)
+def piece_marks(shingles: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The marks of pieces, end to end, and how many each has, from the hashes of their shingles.
+
+    A similar set shares at least ``SIMILARITY`` of a piece's shingles, so the second
+    least that both have stands before all but one less than that many.
+    """
+    owner = np.repeat(np.arange(len(shingles)), [len(s) for s in shingles])
+    values = np.concatenate(shingles).view(np.int64) if shingles else np.array([], dtype=np.int64)
+    order = np.lexsort((values, owner))
+    owner, values = owner[order], values[order]
+    first = np.append(True, (owner[1:] != owner[:-1]) | (values[1:] != values[:-1]))[: len(owner)]
+    owner, values = owner[first], values[first]
+    sizes = np.bincount(owner, minlength=len(shingles))
+    marks = np.minimum(sizes, sizes - np.ceil(SIMILARITY * sizes - 1e-6).astype(np.int64) + 2)
+    return values[np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner] < marks[owner]], marks
 
 
 def named_runs(text: bytes | None, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,24 +158,25 @@ def _pieces(docs: DataFrame, id_col: str, text: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                rows, spans, bands, texts = [], [], [], []
+                rows, spans, shingles, texts = [], [], [], []
                 for row, content in enumerate(part.column(1)):
                     words, hashes, pieces = cut_pieces(content.as_py())
                     if pieces:
                         rows += [row] * len(pieces)
                         spans += pieces
-                        bands.append(band_values(hashes, pieces))
+                        runs = run_hashes(hashes, SHINGLE)
+                        shingles += [runs[a : b - SHINGLE + 1] for a, b in pieces]
                         texts += [b" ".join(words[a:b]) for a, b in pieces]
-                values = np.concatenate(bands).view(np.int64).ravel() if bands else np.array([], dtype=np.int64)
+                marks, counts = piece_marks(shingles)
                 columns = [
                     part.column(0).take(pa.array(rows, pa.int64())),
                     pa.array([a for a, _ in spans], pa.int64()),
                     pa.array([b for _, b in spans], pa.int64()),
                     pa.array(np.array([xxhash.xxh64_intdigest(t) for t in texts], dtype=np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS), pa.array(values)),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(marks)),
                     pa.array(texts, pa.binary()).cast(pa.string()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=[id_col, "first_word", "end_word", "piece", "bands", "words"])
+                yield pa.RecordBatch.from_arrays(columns, names=[id_col, "first_word", "end_word", "piece", "marks", "words"])
 
     slim = docs.select(F.col(id_col), F.col(text).cast("binary").alias("content"))
     return slim.mapInArrow(cut, f"`{id_col}` {slim.schema[0].dataType.simpleString()}, {PIECE}")
@@ -192,26 +190,51 @@ def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select(*pairs.columns, similar.alias("similar"))
 
 
+def _crowded(members: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """The distinct rows of ``members`` (piece, ``key``) whose ``key`` several pieces have."""
+    crowded = members.groupBy(key).agg(F.min("piece").alias("least"), F.max("piece").alias("most")).where("least < most")
+    keys = scratch.write(crowded.select(key), f"crowded-{key}s")
+    found = scratch.write(members.join(keys, key).distinct(), f"{key}-members")
+    scratch.remove(keys)
+    return found
+
+
+def _bands(pieces: DataFrame, scratch: Scratch) -> DataFrame:
+    """(piece, band) for each two marks that a piece shares with the same other one."""
+    marked = _crowded(pieces.select("piece", F.explode("marks").alias("mark")), "mark", scratch)
+    marks = marked.groupBy("piece").agg(F.array_sort(F.collect_set("mark")).alias("marks"))
+    # A piece that repeats one shingle has a single mark, which makes a band of its own.
+    after = F.transform("marks", lambda m, k: F.transform(F.slice("marks", k + 2, F.size("marks")), lambda n: F.xxhash64(m, n)))
+    single = pieces.where(F.size("marks") == 1).select("piece", F.xxhash64(F.get("marks", F.lit(0))).alias("band"))
+    bands = _crowded(marks.select("piece", F.explode(F.flatten(after)).alias("band")).unionByName(single), "band", scratch)
+    scratch.remove(marked)
+    return bands
+
+
 def _links(pieces: DataFrame, scratch: Scratch) -> DataFrame:
-    """(a, b) for similar pieces of different wording."""
-    banded = pieces.select("piece", F.explode("bands").alias("band"))
-    crowded = banded.groupBy("band").agg(F.min("piece").alias("least"), F.max("piece").alias("most")).where("least < most")
-    members = banded.join(scratch.write(crowded.select("band"), "crowded-bands"), "band").distinct()
-    members = scratch.write(members.withColumnRenamed("piece", "a"), "band-members")
-    wanted = scratch.write(members.select(F.col("a").alias("piece")).distinct(), "band-pieces")
+    """(a, b) for similar pieces of different wording; all pairs of similar pieces are joined by them, if not directly."""
+    banded = _bands(pieces, scratch)
+    wanted = scratch.write(banded.select("piece").distinct(), "band-pieces")
     texts = pieces.join(wanted, "piece", "left_semi").groupBy("piece").agg(F.min("words").alias("words"))
     hashes = F.array_distinct(shingle_hashes(F.split("words", " "), SHINGLE))
     shingles = scratch.write(texts.select("piece", hashes.alias("shingles")), "band-shingles")
     # Flipping the bits of its band gives each band an order of its own, so a piece meets other leaders elsewhere.
     leader = F.min(F.col("a").bitwiseXOR(F.col("band"))).bitwiseXOR(F.col("band"))
-    found = []
+    members, found = banded.withColumnRenamed("piece", "a"), []
     for _ in range(LEADERS):
         pairs = members.join(members.groupBy("band").agg(leader.alias("b")), "band").where("a != b")
         pairs = scratch.write(pairs, "band-pairs")
         compared = scratch.write(_similar(pairs.select("a", "b").distinct(), shingles), "compared")
         found.append(compared.where("similar").select("a", "b"))
         members = pairs.join(compared.where("not similar"), ["a", "b"], "left_semi").select("a", "band")
-    return reduce(DataFrame.unionByName, found)
+    links = reduce(DataFrame.unionByName, found)
+    roots = connected_components(links, "a", "b", scratch).withColumnRenamed("node", "piece")
+    placed = banded.join(roots, "piece", "left").withColumn("component", F.coalesce("component", "piece"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    placed = scratch.write(placed.join(mixed.select("band"), "band", "left_semi"), "mixed-bands")
+    a, b = (placed.select("band", F.col("piece").alias(side), F.col("component").alias(f"{side}_root")) for side in "ab")
+    rest = scratch.write(a.join(b, "band").where("a_root < b_root").select("a", "b").distinct(), "other-pairs")
+    return links.unionByName(_similar(rest, shingles).where("similar").select("a", "b"))
 
 
 def join_finds(own: object, finds: list[dict], min_words: int) -> list[tuple]:
@@ -272,7 +295,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     classes = placed.groupBy("component").agg(F.min(id_col).alias("first_doc"), F.max(id_col).alias("last_doc"))
     # Few pieces are shared, so their classes are written first and the other pieces need not be shuffled to meet them.
     classes = scratch.write(classes.where("first_doc < last_doc").drop("last_doc"), "classes")
-    near = placed.join(classes, "component").select(id_col, "first_word", "end_word", "first_doc")
+    near = scratch.write(placed.join(classes, "component").select(id_col, "first_word", "end_word", "first_doc"), "near-copies")
+    scratch.remove(pieces)
     found = near.unionByName(_repeated_runs(docs, id_col, text, min_words, scratch))
     finds = found.groupBy(id_col).agg(F.collect_list(F.struct("first_word", "end_word", "first_doc")).alias("finds"))
 

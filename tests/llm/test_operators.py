@@ -341,6 +341,21 @@ def test_passages_shared_by_documents(spark, none):
     assert passages.repeated_passages(none).collect() == []
 
 
+def test_all_similar_pieces_are_joined(spark):
+    rows, choose = [], random.Random(11)
+    for k in range(0, 1200, 3):  # one word in 50 differs: 41 of 51 shingles are shared
+        words = choose.choices(VOCABULARY, k=50)
+        rows += [(k, " ".join(words)), (k + 1, " ".join([*words[:22], "own", *words[23:]]))]
+    rows += [(5000, "la " * 20), (5001, "la " * 30), (5002, "so " * 20)]
+    scratch = Scratch(spark)
+    pieces = scratch.write(passages._pieces(spark.createDataFrame(rows, DOC), "doc_id", "text"), "pieces")
+    number = {r.piece: r.doc_id for r in pieces.collect()}
+    sets = {d: {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for d, t in rows}
+    want = {(a, b) for a in sets for b in sets if a < b <= a + 1 and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert len(want) > 300
+    assert {tuple(sorted((number[r.a], number[r.b]))) for r in passages._links(pieces, scratch).collect()} == want
+
+
 def test_exact_repeats_have_their_true_ends(spark):
     words = [w.strip(".,") for w in prose(56, 78).split()]
     lines = "\n".join(" ".join(words[a:b]) for a, b in [(0, 20), (20, 28), (28, 36), (36, 56)])
