@@ -14,13 +14,16 @@ neighbours' small bins can use. The work of a group therefore stays bounded.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +33,15 @@ from cohortlake.llm.scratch import Scratch
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_BYTES = 4
 # Punctuation that always ends a run of letters or digits and starts a token of its own.
-CLOSERS = b'.,!?;:%$#&*|()"-'
+CLOSERS = '.,!?;:%$#&*|()"-'
 CACHED_WORDS = 800_000
-# How many texts have their new words tokenised together.
-TEXTS_A_STEP = 500
+# How many texts are split into words, and have their new words tokenised, together.
+TEXTS_A_STEP = 10_000
+# How many texts get their ids, and new words are tokenised, in one go.
+TEXTS_A_PART = 500
+WORDS_A_TEXT = 500
+# Letters that a tokeniser's normalisation leaves as they are.
+SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 # Groups merged into one at each level of the tree, and the fill from which a bin counts as full.
 FANOUT = 8
 FULL = 0.99
@@ -41,66 +49,94 @@ BIN_BITS = 33
 MERGED = "task bigint, fill bigint, members array<struct<bin: bigint, shift: bigint>>, open boolean"
 
 
+def _as_bytes(values: pa.Array) -> list[bytes]:
+    return values.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 class WordTokenizer:
     """Token ids of texts, tokenising each distinct word once.
 
-    For tokenisers that drop white space and never join words across it, such
-    as the one this module names. Ids are little-endian unsigned 32-bit
-    numbers. The caches are emptied when they reach ``CACHED_WORDS`` entries.
+    For byte-level tokenisers that drop white space, never join words across it
+    and only merge what is inside a word of small letters, such as the one this
+    module names. Ids are little-endian unsigned 32-bit numbers. The cache is
+    emptied when it reaches ``CACHED_WORDS`` entries.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self._tokenizer = Tokenizer.from_file(path)
+        # Words of small letters need the merges alone, which takes less than half the time.
+        self._merges = Tokenizer.from_file(path)
+        self._merges.normalizer = None
+        self._merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         ends = [i for token, i in self._tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith("</w>")]
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size() + 1, dtype=bool)
         self._ends_word[ends] = True
-        self._chunks: dict[bytes, bytes] = {}
-        self._words: dict[bytes, bytes] = {b"": b""}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-
-    def _learn_words(self, words: list[bytes]) -> None:
-        """Tokenises new words, those of letters alone together in one text."""
-        plain = [w for w in words if w.decode().isalpha()]
-        if plain:
-            ids = self._ids(b" ".join(plain).decode())
-            stops = np.flatnonzero(self._ends_word[ids]) + 1
-            if len(stops) == len(plain):
-                starts = np.append(0, stops[:-1])
-                self._words.update((w, ids[a:b].tobytes()) for w, a, b in zip(plain, starts, stops, strict=True))
+        self._words: dict[bytes, bytes] = {}
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Tokenises new words, those of letters alone together in texts of ``WORDS_A_TEXT``."""
+        small, letters = [], []
+        for word in map(bytes.decode, words):
+            if SMALL_LETTERS.fullmatch(word):
+                small.append(word)
+            elif word.isalpha():
+                letters.append(word)
+        for tokenizer, plain in ((self._merges, small), (self._tokenizer, letters)):
+            parts = [plain[k : k + WORDS_A_TEXT] for k in range(0, len(plain), WORDS_A_TEXT)]
+            for part, found in zip(parts, tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False), strict=True):
+                ids = np.array(found.ids, dtype="<u4")
+                stops = ((np.flatnonzero(self._ends_word[ids]) + 1) * TOKEN_BYTES).tolist()
+                if len(stops) == len(part):
+                    joined = ids.tobytes()
+                    self._words.update((w.encode(), joined[a:b]) for w, a, b in zip(part, [0, *stops[:-1]], stops, strict=True))
         rest = [w for w in words if w not in self._words]
-        for w, found in zip(rest, self._tokenizer.encode_batch([w.decode() for w in rest], add_special_tokens=False), strict=True):
+        for w, found in zip(rest, self._tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False), strict=True):
             self._words[w] = np.array(found.ids, dtype="<u4").tobytes()
 
-    def _learn(self, chunks: Iterable[bytes]) -> None:
-        parts = []
-        for chunk in chunks:
-            word = chunk.rstrip(CLOSERS)
-            # Splitting is safe after an ASCII letter or digit; anything else, and special tokens, stay whole.
-            if word[-1:].isalnum() and b"<|" not in chunk:
-                parts.append((chunk, word.lower(), chunk[len(word) :]))
-            else:
-                parts.append((chunk, chunk, b""))
-        wanted = {word for _, word, _ in parts} | {rest for _, _, rest in parts}
-        if len(self._words) + len(wanted) > CACHED_WORDS:
-            self._words = {b"": b""}
-        self._learn_words(sorted(wanted - self._words.keys()))
-        known = self._words
-        self._chunks.update({chunk: known[word] + known[rest] for chunk, word, rest in parts})
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words."""
+        new = [word for word in words if word not in self._words]
+        if len(self._words) + len(new) > CACHED_WORDS:
+            self._words, new = {}, words
+        self._learn(new)
+        return [self._words[word] for word in words]
+
+    def _chunk_ids(self, chunks: pa.Array) -> list[bytes]:
+        """The ids of distinct chunks without white space, most of which are a word and what closes it."""
+        stems = pc.ascii_rtrim(chunks, CLOSERS)
+        # Splitting is safe after an ASCII letter or digit; anything else, and special tokens, stay whole.
+        safe = pc.and_(pc.match_substring_regex(stems, "[0-9A-Za-z]$"), pc.invert(pc.match_substring(chunks, "<|")))
+        words = pc.if_else(safe, pc.ascii_lower(stems), chunks).dictionary_encode()
+        known = self._look_up(_as_bytes(words.dictionary))
+        ids = [known[k] for k in words.indices.to_pylist()]
+        sizes = pc.binary_length(stems).to_numpy()
+        closed = np.flatnonzero(safe.to_numpy(zero_copy_only=False) & (sizes < pc.binary_length(chunks).to_numpy()))
+        closers = [chunk[n:] for chunk, n in zip(_as_bytes(chunks.take(pa.array(closed))), sizes[closed].tolist(), strict=True)]
+        distinct = list(set(closers))
+        ends = dict(zip(distinct, self._look_up(distinct), strict=True))
+        for k, closer in zip(closed.tolist(), closers, strict=True):
+            ids[k] += ends[closer]
+        return ids
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of UTF-8 texts, whose new words are tokenised together."""
-        words = [text.split() for text in texts]
-        distinct = set().union(*words)
-        new = distinct - self._chunks.keys()
-        if len(self._chunks) + len(new) > CACHED_WORDS:
-            self._chunks, new = {}, distinct
-        self._learn(new)
-        return [b"".join(map(self._chunks.__getitem__, found)) for found in words]
+        """The ids of UTF-8 texts, whose distinct words are looked up once and tokenised together where new."""
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).cast(pa.string()))
+        chunks = words.flatten().dictionary_encode()
+        found = self._chunk_ids(chunks.dictionary)
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // TOKEN_BYTES
+        ids, starts = np.frombuffer(b"".join(found), dtype="<u4"), np.cumsum(sizes) - sizes
+        numbers, stops, encoded = chunks.indices.to_numpy(), words.offsets.to_numpy(), []
+        for at in range(0, len(texts), TEXTS_A_PART):
+            bounds = stops[at : at + TEXTS_A_PART + 1]
+            part = numbers[bounds[0] : bounds[-1]]
+            ends = np.append(0, np.cumsum(sizes[part]))
+            joined = ids[np.arange(ends[-1]) + np.repeat(starts[part] - ends[:-1], sizes[part])].tobytes()
+            encoded += [joined[a:b] for a, b in pairwise((ends[bounds - bounds[0]] * TOKEN_BYTES).tolist())]
+        return encoded
 
 
 @lru_cache(maxsize=1)

@@ -154,6 +154,22 @@ def test_word_tokenizer_equals_the_whole_text(text):
     assert np.frombuffer(packing.WordTokenizer(tokenizer_file()).encode([text.encode()])[0], "<u4").tolist() == want
 
 
+def test_repeated_words_are_looked_up_once():
+    class Counted(dict):
+        looked_up = 0
+
+        def __getitem__(self, word):
+            Counted.looked_up += 1
+            return super().__getitem__(word)
+
+    encoder = packing.WordTokenizer(tokenizer_file())
+    for name in [name for name, value in vars(encoder).items() if isinstance(value, dict)]:
+        setattr(encoder, name, Counted(getattr(encoder, name)))
+    found = encoder.encode([b"the cat, the dog and the cat"] * 50)
+    assert len(set(found)) == 1
+    assert Counted.looked_up < 20
+
+
 def test_quality_statistics_and_verdict(spark, docs, none):
     noise = [(500 + k, " ".join(f"{w}%%%" for w in prose(80, 500 + k).split())) for k in range(20)]
     rows = docs.select("doc_id", "text").union(spark.createDataFrame(noise, DOC))
