@@ -34,11 +34,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.llm.components import connected_components
-from cohortlake.llm.expressions import shingle_hashes
+from cohortlake.llm.expressions import bind, shingle_hashes
 from cohortlake.llm.scratch import Scratch
 
 SHINGLE = 5
@@ -182,6 +182,11 @@ def _pieces(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     return slim.mapInArrow(cut, f"`{id_col}` {slim.schema[0].dataType.simpleString()}, {PIECE}")
 
 
+def _shingle_set(words: str) -> Column:
+    """The distinct shingle hashes of a piece, whose words are split once and not for each shingle."""
+    return bind(F.split(words, " "), lambda w: F.array_distinct(shingle_hashes(w, SHINGLE)))
+
+
 def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """``pairs`` (a, b, ...) with ``similar``: whether the pieces' shingle sets have a Jaccard similarity of ``SIMILARITY``."""
     a, b = (shingles.select(F.col("piece").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
@@ -216,8 +221,7 @@ def _links(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     banded = _bands(pieces, scratch)
     wanted = scratch.write(banded.select("piece").distinct(), "band-pieces")
     texts = pieces.join(wanted, "piece", "left_semi").groupBy("piece").agg(F.min("words").alias("words"))
-    hashes = F.array_distinct(shingle_hashes(F.split("words", " "), SHINGLE))
-    shingles = scratch.write(texts.select("piece", hashes.alias("shingles")), "band-shingles")
+    shingles = scratch.write(texts.select("piece", _shingle_set("words").alias("shingles")), "band-shingles")
     # Flipping the bits of its band gives each band an order of its own, so a piece meets other leaders elsewhere.
     leader = F.min(F.col("a").bitwiseXOR(F.col("band"))).bitwiseXOR(F.col("band"))
     members, found = banded.withColumnRenamed("piece", "a"), []

@@ -372,6 +372,12 @@ def test_all_similar_pieces_are_joined(spark):
     assert {tuple(sorted((number[r.a], number[r.b]))) for r in passages._links(pieces, scratch).collect()} == want
 
 
+def test_shingles_split_a_piece_once(spark):
+    piece = spark.createDataFrame([("la so la so la so la so mi",)], "words string").select(passages._shingle_set("words").alias("found"))
+    assert len(piece.first().found) == 3
+    assert piece._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_exact_repeats_have_their_true_ends(spark):
     words = [w.strip(".,") for w in prose(56, 78).split()]
     lines = "\n".join(" ".join(words[a:b]) for a, b in [(0, 20), (20, 28), (28, 36), (36, 56)])
