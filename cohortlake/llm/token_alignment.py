@@ -34,7 +34,7 @@ BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LANE = 128
 SLICE = 4_000_000
-# Texts are aligned in parts of about this many bytes, which bounds a task's memory.
+# Texts are aligned, and links counted, in parts of about this many bytes, which bounds a task's memory.
 PART_BYTES = 1 << 20
 CACHED_CHUNKS = 500_000
 # No token of either tokeniser joins the sides of a single space, which goes to the right.
@@ -167,7 +167,7 @@ def groups_text(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.nda
 
 
 def _parts(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``PART_BYTES`` of text, each of at least one row."""
+    """Consecutive slices of about ``PART_BYTES``, each of at least one row."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).cumsum()
     start = 0
     while start < len(texts):
@@ -229,12 +229,23 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "d
     return slim.mapInArrow(align, schema)
 
 
+def count_batch(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs in a batch of links, and how many links hold each; only a part of the links is copied at a time."""
+    found = [np.unique(np.frombuffer(b"".join(part.to_pylist()), dtype="<i8"), return_counts=True) for part in _parts(links)]
+    if not found:
+        return np.array([], dtype=np.int64), np.array([], dtype=np.int64)
+    pairs, place = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
+    totals = np.zeros(len(pairs), dtype=np.int64)
+    np.add.at(totals, place, np.concatenate([n for _, n in found]))
+    return pairs, totals
+
+
 def _count_pairs(aligned: DataFrame) -> DataFrame:
     """(pair, n, best): how many links of all documents hold each pair of ids, and whether its B id has no more frequent one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype="<i8"), return_counts=True)
+            pairs, n = count_batch(batch.column(0))
             yield pa.record_batch({"pair": pairs, "n": n})
 
     totals = aligned.select("links").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortlake.llm import token_alignment
@@ -89,3 +92,16 @@ def test_empty_table(spark):
     assert token_alignment.count_links(none).collect() == []
     only_null = token_alignment.align_tokens(spark.createDataFrame([(1, None, "", "", "", "", "")], SCHEMA), *FILES)
     assert [(r.doc_id, r.n_best, r.count_sum) for r in token_alignment.count_links(only_null).collect()] == [(1, 0, 0)]
+
+
+def test_links_are_counted_without_copying_a_batch():
+    texts = [np.tile(np.arange(k, k + 500, dtype="<i8"), 100).tobytes() for k in range(60)]
+    batch = pa.array([*texts, b""], pa.binary())
+    tracemalloc.start()
+    pairs, n = token_alignment.count_batch(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs.tolist() == list(range(559))
+    assert n.tolist() == [100 * min(k + 1, 60, 559 - k) for k in range(559)]
+    assert peak < 0.75 * batch.nbytes
+    assert [len(found) for found in token_alignment.count_batch(batch[:0])] == [0, 0]
