@@ -35,8 +35,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LANE = 128
 SLICE = 4_000_000
 # Texts are aligned, and links counted, in parts of about this many bytes, which bounds a task's memory.
-PART_BYTES = 1 << 20
-CACHED_CHUNKS = 500_000
+PART_BYTES = 1 << 18
+# A chunk takes some 400 bytes in each worker process, and rare ones hardly come back.
+CACHED_CHUNKS = 80_000
 # No token of either tokeniser joins the sides of a single space, which goes to the right.
 CHUNK_ENDS = re.compile(r"(?<=\S) (?=\S)")
 
@@ -90,8 +91,8 @@ class TokenizerPair:
         chunks = [CHUNK_ENDS.split(t) if t else [] for t in texts]
         new = {c for found in chunks for c in found if c not in self._known}
         if len(self._known) + len(new) > CACHED_CHUNKS:
-            self._known = {}
-            new = {c for found in chunks for c in found}
+            # The chunks of these texts are needed now, and the common ones among them later too.
+            self._known = {c: self._known[c] for found in chunks for c in found if c in self._known}
         if new:
             self._learn(list(new))
         pairs = []

@@ -105,3 +105,15 @@ def test_links_are_counted_without_copying_a_batch():
     assert n.tolist() == [100 * min(k + 1, 60, 559 - k) for k in range(559)]
     assert peak < 0.75 * batch.nbytes
     assert [len(found) for found in token_alignment.count_batch(batch[:0])] == [0, 0]
+
+
+def test_rare_words_do_not_pile_up_in_memory():
+    pair = token_alignment.TokenizerPair(*FILES)
+    rare = [" ".join(["the", "of", *(f"w{k}" for k in range(at, at + 10_000))]) for at in range(0, 200_000, 10_000)]
+    tracemalloc.start()
+    for text in rare:
+        found = pair.encode([text])
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 40_000_000
+    assert found == token_alignment.TokenizerPair(*FILES).encode(rare[-1:])
