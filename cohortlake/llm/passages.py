@@ -18,8 +18,9 @@ both. Those first hashes are a piece's marks, and pieces that share two marks me
 in a band. They are compared with one of them, the band's leader; those unlike it
 get a new leader, ``LEADERS`` times in all. This joins large groups of near copies
 without comparing all their pairs. What a band still holds of different components
-is then compared pair by pair, so no link between components is missed. Components
-of the links are the classes of a piece.
+is then compared pair by pair, so no link between components is missed. Sketches of
+the sets show first that most of these pairs differ too much, without the sets
+themselves. Components of the links are the classes of a piece.
 
 The first document with a run or piece keeps it; in the others it is reported
 for removal. This is decided for each by itself, before neighbours are joined,
@@ -187,6 +188,28 @@ def _shingle_set(words: str) -> Column:
     return bind(F.split(words, " "), lambda w: F.array_distinct(shingle_hashes(w, SHINGLE)))
 
 
+def _sketch(shingles: str) -> list[Column]:
+    """``size`` of a shingle set, and 128 bits that each say whether an odd number of its shingles fall there.
+
+    A shingle that only one of two sets has changes a single bit, so the sets
+    differ in at least as many shingles as their sketches do in bits.
+    """
+
+    def odd(half: int) -> Column:
+        here = F.filter(shingles, lambda h: h.bitwiseAND(64) == 64 * half)
+        one, none = (F.lit(n).cast("bigint") for n in (1, 0))
+        return F.aggregate(here, none, lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, h.bitwiseAND(63).cast("int"))))
+
+    return [F.size(shingles).alias("size"), odd(0).alias("low"), odd(1).alias("high")]
+
+
+def _may_be_similar() -> Column:
+    """Whether two pieces, a and b, can have a Jaccard similarity of ``SIMILARITY`` by their sketches; it never rules out a similar pair."""
+    bits = sum(F.bit_count(F.col(f"a_{half}").bitwiseXOR(F.col(f"b_{half}"))) for half in ("low", "high"))
+    differ = F.greatest(bits, F.abs(F.col("a_size") - F.col("b_size")))
+    return differ * (1 + SIMILARITY) <= (1 - SIMILARITY) * (F.col("a_size") + F.col("b_size")) + 1e-6
+
+
 def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """``pairs`` (a, b, ...) with ``similar``: whether the pieces' shingle sets have a Jaccard similarity of ``SIMILARITY``."""
     a, b = (shingles.select(F.col("piece").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
@@ -222,6 +245,7 @@ def _links(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     wanted = scratch.write(banded.select("piece").distinct(), "band-pieces")
     texts = pieces.join(wanted, "piece", "left_semi").groupBy("piece").agg(F.min("words").alias("words"))
     shingles = scratch.write(texts.select("piece", _shingle_set("words").alias("shingles")), "band-shingles")
+    scratch.remove(wanted)
     # Flipping the bits of its band gives each band an order of its own, so a piece meets other leaders elsewhere.
     leader = F.min(F.col("a").bitwiseXOR(F.col("band"))).bitwiseXOR(F.col("band"))
     members, found = banded.withColumnRenamed("piece", "a"), []
@@ -235,9 +259,11 @@ def _links(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     roots = connected_components(links, "a", "b", scratch).withColumnRenamed("node", "piece")
     placed = banded.join(roots, "piece", "left").withColumn("component", F.coalesce("component", "piece"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    placed = scratch.write(placed.join(mixed.select("band"), "band", "left_semi"), "mixed-bands")
-    a, b = (placed.select("band", F.col("piece").alias(side), F.col("component").alias(f"{side}_root")) for side in "ab")
-    rest = scratch.write(a.join(b, "band").where("a_root < b_root").select("a", "b").distinct(), "other-pairs")
+    placed = placed.join(mixed.select("band"), "band", "left_semi").join(shingles.select("piece", *_sketch("shingles")), "piece")
+    placed = scratch.write(placed.withColumnRenamed("component", "root"), "mixed-bands")
+    a, b = (placed.select("band", F.col("piece").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("root", "size", "low", "high")]) for side in "ab")
+    rest = a.join(b, "band").where("a_root < b_root").where(_may_be_similar())
+    rest = scratch.write(rest.select("a", "b").distinct(), "other-pairs")
     return links.unionByName(_similar(rest, shingles).where("similar").select("a", "b"))
 
 

@@ -372,6 +372,17 @@ def test_all_similar_pieces_are_joined(spark):
     assert {tuple(sorted((number[r.a], number[r.b]))) for r in passages._links(pieces, scratch).collect()} == want
 
 
+def test_unlike_pieces_with_common_words_are_told_apart_by_sketches(spark, monkeypatch):
+    common, choose, compared = "as was said at the start of this made up text", random.Random(12), []
+    rows = [(k, f"{common} {' '.join(choose.choices(VOCABULARY, k=10))} own{k}") for k in range(150)]
+    similar = passages._similar
+    monkeypatch.setattr(passages, "_similar", lambda pairs, shingles: compared.append(pairs.count()) or similar(pairs, shingles))
+    scratch = Scratch(spark)
+    pieces = scratch.write(passages._pieces(spark.createDataFrame(rows, DOC), "doc_id", "text"), "pieces")
+    assert passages._links(pieces, scratch).where("a != b").collect() == []
+    assert compared[0] > 20 and compared[-1] < 5
+
+
 def test_shingles_split_a_piece_once(spark):
     piece = spark.createDataFrame([("la so la so la so la so mi",)], "words string").select(passages._shingle_set("words").alias("found"))
     assert len(piece.first().found) == 3
