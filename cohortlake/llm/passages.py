@@ -55,10 +55,14 @@ PIECE = "first_word bigint, end_word bigint, piece bigint, marks array<bigint>,
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash for each run of ``size`` words, from the hashes of the words."""
-    n = max(0, len(words) - size + 1)
-    runs = np.zeros(n, dtype=np.uint64)
-    for k in range(size):
-        runs = runs * MULTIPLIER + words[k : k + n]
+    runs, length = words, 1
+    for digit in f"{size:b}"[1:]:
+        # Two neighbouring runs make one of twice the length.
+        runs = runs[:-length] * np.uint64(pow(int(MULTIPLIER), length, 1 << 64)) + runs[length:]
+        length *= 2
+        if digit == "1":
+            runs = runs[:-1] * MULTIPLIER + words[length:]
+            length += 1
     runs = (runs ^ (runs >> np.uint64(32))) * MIX
     return runs ^ (runs >> np.uint64(29))
 
@@ -108,13 +112,15 @@ def piece_marks(shingles: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return values[np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner] < marks[owner]], marks
 
 
-def named_runs(text: bytes | None, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each run of ``size`` words, and its name: the least hash of the runs of half that size inside it."""
-    words = word_hashes((text or b"").lower().split())
-    runs = run_hashes(words, size).view(np.int64)
+def run_names(words: np.ndarray, size: int) -> np.ndarray:
+    """The name of each run of ``size`` words: the least hash of the runs of half that size inside it."""
     half = (size + 1) // 2
-    names = run_hashes(words, half).view(np.int64)
-    return runs, np.lib.stride_tricks.sliding_window_view(names, size - half + 1).min(axis=1) if len(runs) else runs
+    names, width = run_hashes(words, half).view(np.int64), 1
+    while width < size - half + 1:
+        step = min(width, size - half + 1 - width)
+        names = np.minimum(names[:-step], names[step:])
+        width += step
+    return names
 
 
 def _repeated_runs(docs: DataFrame, id_col: str, text: str, size: int, scratch: Scratch) -> DataFrame:
@@ -124,7 +130,7 @@ def _repeated_runs(docs: DataFrame, id_col: str, text: str, size: int, scratch:
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(named_runs(content.as_py(), size)[1]) for content in batch.column(1)]
+            found = [np.unique(run_names(word_hashes((content.as_py() or b"").lower().split()), size)) for content in batch.column(1)]
             rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
             names = np.concatenate(found) if found else np.array([], dtype=np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(names, pa.int64())], names=[id_col, "name"])
@@ -135,9 +141,9 @@ def _repeated_runs(docs: DataFrame, id_col: str, text: str, size: int, scratch:
                 part = batch.slice(at, 500)
                 starts, found = [], []
                 for content, shared in zip(part.column(1), part.column(2), strict=True):
-                    runs, names = named_runs(content.as_py(), size)
-                    starts.append(np.flatnonzero(np.isin(names, shared.values.to_numpy())))
-                    found.append(runs[starts[-1]])
+                    words = word_hashes((content.as_py() or b"").lower().split())
+                    starts.append(np.flatnonzero(np.isin(run_names(words, size), shared.values.to_numpy())))
+                    found.append(run_hashes(words, size).view(np.int64)[starts[-1]])
                 rows = np.repeat(np.arange(len(part)), [len(s) for s in starts])
                 columns = [part.column(0).take(pa.array(rows, pa.int64())), pa.array(np.concatenate(starts), pa.int64()), pa.array(np.concatenate(found), pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=[id_col, "first_word", "run"])
@@ -267,6 +273,28 @@ def _links(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     return links.unionByName(_similar(rest, shingles).where("similar").select("a", "b"))
 
 
+def merge_finds(finds: pa.ListArray) -> list[list[dict]]:
+    """The finds of each document, with those that overlap or touch and have the same first document as one.
+
+    A long repeat has a find for each of its words, so this leaves few of them.
+    """
+    found = finds.flatten()
+    if not len(found):
+        return [[] for _ in finds]
+    start, end = (found.field(name).to_numpy() for name in ("first_word", "end_word"))
+    first = found.field("first_doc").dictionary_encode()
+    row, code = np.repeat(np.arange(len(finds)), finds.value_lengths().to_numpy()), first.indices.to_numpy()
+    order = np.lexsort((start, code, row))
+    row, code, start, end = row[order], code[order], start[order], end[order]
+    apart = (row[1:] != row[:-1]) | (code[1:] != code[:-1]) | (start[1:] > end[:-1])
+    heads = np.append(0, np.flatnonzero(apart) + 1)
+    names = first.dictionary.to_pylist()
+    merged: list[list[dict]] = [[] for _ in finds]
+    for r, a, b, c in zip(row[heads].tolist(), start[heads].tolist(), np.maximum.reduceat(end, heads).tolist(), code[heads].tolist(), strict=True):
+        merged[r].append({"first_word": a, "end_word": b, "first_doc": names[c]})
+    return merged
+
+
 def join_finds(own: object, finds: list[dict], min_words: int) -> list[tuple]:
     """(first word, end, first document, removed) for the passages that a document's repeated runs and pieces form.
 
@@ -333,7 +361,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            rows = [(own, *p) for own, f in zip(ids.to_pylist(), batch.column(1), strict=True) for p in join_finds(own, f.as_py(), min_words)]
+            rows = [(own, *p) for own, f in zip(ids.to_pylist(), merge_finds(batch.column(1)), strict=True) for p in join_finds(own, f, min_words)]
             own, start, end, first, removed = zip(*rows, strict=True) if rows else [[]] * 5
             columns = [pa.array(own, ids.type), pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(first, ids.type), pa.array(removed, pa.bool_())]
             yield pa.RecordBatch.from_arrays(columns, names=[id_col, "first_word", "end_word", "first_doc", "removed"])

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -397,6 +398,19 @@ def test_exact_repeats_have_their_true_ends(spark):
     assert got == {(k, 51 + k, 56, k > 0) for k in range(3)}
 
 
+def test_finds_of_a_long_repeat_are_merged():
+    choose = random.Random(13)
+    finds = [[{"first_word": k, "end_word": k + 30, "first_doc": "a"} for k in range(500)], []]
+    for _ in range(200):
+        spans = [(choose.randrange(300), choose.randrange(1, 40), choose.choice("aceg")) for _ in range(choose.randrange(12))]
+        finds.append([{"first_word": a, "end_word": a + n, "first_doc": d} for a, n, d in spans])
+    kind = pa.list_(pa.struct([("first_word", pa.int64()), ("end_word", pa.int64()), ("first_doc", pa.string())]))
+    merged = passages.merge_finds(pa.array([[], *finds], kind)[1:])
+    assert merged[:2] == [[{"first_word": 0, "end_word": 529, "first_doc": "a"}], []]
+    assert [passages.join_finds("d", f, 30) for f in merged] == [passages.join_finds("d", f, 30) for f in finds]
+    assert passages.merge_finds(pa.array([[]], kind)) == [[]]
+
+
 def test_some_document_keeps_each_passage(spark):
     one, two = prose(40, 501), prose(40, 502)
     rows = [(1, f"{one} own1"), (5, f"{one} {two}"), (9, f"own9 {two}")]
